@@ -18,7 +18,8 @@ from plover.session import cut_lineage
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``nodes`` has ``node``; ``edges`` has ``src, dst`` (undirected).  Each
+    ``nodes`` has ``node``; ``edges`` has ``src, dst`` (undirected); edge
+    endpoints missing from ``nodes`` are nodes too.  Each
     round takes the smallest label among a node and its neighbours, then
     shortcuts each label to its own label (label of the label), which
     shortens long chains quickly.  Returns ``node, component``.
@@ -27,7 +28,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
                                                                F.col("src").alias("dst")))
            .where(F.col("src") != F.col("dst")).distinct())
     und = cut_lineage(und)
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    every = (nodes.select("node").unionByName(und.select(F.col("src").alias("node"))).distinct())
+    labels = cut_lineage(every.withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         via_edges = (und.join(labels.withColumnRenamed("node", "src"), "src")
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nl")))
