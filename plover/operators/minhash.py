@@ -4,24 +4,23 @@ A text's shingles (word n-grams) are hashed with ``num_bands * rows``
 seeded 64-bit hashes; each signature entry is the smallest hash over the
 shingles.  Signature entries are grouped into bands and each band is hashed
 into one key.  Two texts with Jaccard similarity ``s`` share at least one
-band key with probability ``1 - (1 - s**rows)**num_bands``.  Everything runs
-as higher-order functions inside the JVM.
+band key with probability ``1 - (1 - s**rows)**num_bands``.
+
+The signature is a ``min`` aggregation over exploded shingles: plain
+generated code, and the partial aggregation runs in the task that exploded
+the post, so only one signature row per post is shuffled.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def shingles(tokens: Column, n: int = 3) -> Column:
-    """Distinct word n-grams of a token array (the tokens themselves when shorter)."""
-    grams = F.transform(F.sequence(F.lit(0), F.size(tokens) - n),
-                        lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
-    return F.array_distinct(F.when(F.size(tokens) >= n, grams).otherwise(
-        F.when(F.size(tokens) > 0, F.array(F.array_join(tokens, " ")))))
-
-
-def band_keys(sh: Column, num_bands: int = 10, rows: int = 6) -> Column:
-    """Array of ``num_bands`` LSH keys (one per band) of a shingle set."""
-    sig = [F.array_min(F.transform(sh, lambda s, seed=k: F.xxhash64(F.lit(seed), s)))
-           for k in range(num_bands * rows)]
-    return F.array(*[F.xxhash64(F.lit(b), *sig[b * rows:(b + 1) * rows]) for b in range(num_bands)])
+def band_keys(docs: DataFrame, id_col: str, shingle_col: str, num_bands: int = 10,
+              rows: int = 6) -> DataFrame:
+    """``id, band, key``: one LSH key per band of each document's MinHash signature."""
+    k = num_bands * rows
+    sh = docs.select(F.col(id_col).alias("id"), F.explode(shingle_col).alias("s"))
+    sig = sh.groupBy("id").agg(*[F.min(F.xxhash64(F.lit(i), F.col("s"))).alias(f"h{i}") for i in range(k)])
+    keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + j}") for j in range(rows)])
+                     for b in range(num_bands)])
+    return sig.select("id", F.posexplode(keys).alias("band", "key"))
