@@ -4,7 +4,7 @@ Everything here returns a ``pyspark.sql.Column`` built from Spark's own
 functions, so it stays inside whole-stage code generation.
 """
 
-from plover.functions.records import (  # noqa: F401
+from plover.functions.records import (
     TOPIC_TAGS,
     epoch_ms,
     event_time,
@@ -15,7 +15,7 @@ from plover.functions.records import (  # noqa: F401
     millis_to_timestamp,
     record_kind,
 )
-from plover.functions.text import (  # noqa: F401
+from plover.functions.text import (
     contains_all,
     lower_contains,
     normalize_spacing,
@@ -23,5 +23,12 @@ from plover.functions.text import (  # noqa: F401
     url_domain,
     words,
 )
-from plover.functions.geo import grid_cell, mercator_x, mercator_y  # noqa: F401
-from plover.functions.numeric import share_pct  # noqa: F401
+from plover.functions.geo import grid_cell, mercator_x, mercator_y
+from plover.functions.numeric import share_pct
+
+__all__ = [
+    "TOPIC_TAGS", "epoch_ms", "event_time", "first_tag", "full_text", "hashtag_texts",
+    "hour_of_epoch_ms", "millis_to_timestamp", "record_kind", "contains_all", "lower_contains",
+    "normalize_spacing", "source_client", "url_domain", "words", "grid_cell", "mercator_x",
+    "mercator_y", "share_pct",
+]

@@ -41,7 +41,9 @@ def trending_hashtags(posts: DataFrame, window_minutes: int = 60, baseline_hours
 def location_aliases(places: DataFrame, terms: DataFrame) -> DataFrame:
     """Lower-cased names that stand for a country: place names, country names and
     codes from the place table, and tracked country terms."""
-    low = lambda c: F.lower(F.trim(c))
+    def low(c):
+        return F.lower(F.trim(c))
+
     parts = [
         places.select(low(F.col("name")).alias("alias"), "country_code"),
         places.select(low(F.col("country")).alias("alias"), "country_code"),
