@@ -46,44 +46,64 @@ def current_posts(state: DataFrame, tombstones: DataFrame) -> DataFrame:
     return state.join(tombstones, "id", "left_anti")
 
 
+def id_day(id_col: str = "id"):
+    """Day bucket of a post id: ids are time-ordered with the creation time in
+    milliseconds in their high bits, so every delivery and deletion notice of
+    a post falls in the same bucket, and a batch of recent records touches only
+    a few recent buckets."""
+    return F.floor(F.shiftrightunsigned(F.col(id_col), 22) / F.lit(86_400_000)).cast("int")
+
+
 class PostStateTable:
-    """A post-state table and its tombstones under one folder of snapshots."""
+    """Post state and tombstones, both partitioned by ``id_day``.
+
+    A merge reads only the day partitions its batch touches, combines them
+    with the batch, stages the result and replaces just those partitions
+    (dynamic partition overwrite).  Merging the same records again yields the
+    same partitions, so a batch replayed after a failure repairs any partial
+    merge.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._pointer = os.path.join(path, "_current")
+        self._posts = os.path.join(path, "posts")
+        self._dead = os.path.join(path, "deleted")
 
-    def _current(self) -> str | None:
+    def _read(self, where: str, schema: str) -> DataFrame:
         try:
-            rows = self.spark.read.text(self._pointer).collect()
+            return self.spark.read.parquet(where)
         except Exception:
-            return None
-        return rows[0].value if rows else None
+            return self.spark.createDataFrame([], schema + ", id_day int")
 
     def state(self) -> DataFrame:
-        snap = self._current()
-        if snap is None:
-            return self.spark.createDataFrame([], STATE_COLUMNS)
-        return self.spark.read.parquet(os.path.join(snap, "posts"))
+        return self._read(self._posts, STATE_COLUMNS).drop("id_day")
 
     def tombstones(self) -> DataFrame:
-        snap = self._current()
-        if snap is None:
-            return self.spark.createDataFrame([], "id bigint")
-        return self.spark.read.parquet(os.path.join(snap, "deleted"))
+        return self._read(self._dead, "id bigint").drop("id_day")
 
     def table(self) -> DataFrame:
         return current_posts(self.state(), self.tombstones())
 
+    def _replace(self, rows: DataFrame, target: str) -> None:
+        staged = os.path.join(self.path, "_staging", uuid.uuid4().hex)
+        rows.write.partitionBy("id_day").parquet(staged)
+        (self.spark.read.schema(rows.schema).parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("id_day").parquet(target))
+
     def merge(self, records: DataFrame) -> None:
         """Upsert a batch of stream records: latest delivery wins per id, and ids of
         deletion notices join the tombstones (applied on read, so a notice that
         arrives before its post still removes it)."""
-        snap = os.path.join(self.path, f"snapshot-{uuid.uuid4().hex}")
-        new_state = latest_rows(self.state().unionByName(deliveries(records)))
-        new_dead = self.tombstones().unionByName(deleted_ids(records)).distinct()
-        new_state.write.parquet(os.path.join(snap, "posts"))
-        new_dead.write.parquet(os.path.join(snap, "deleted"))
-        self.spark.createDataFrame([(snap,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._pointer)
+        batch = latest_rows(deliveries(records)).withColumn("id_day", id_day())
+        dead = deleted_ids(records).withColumn("id_day", id_day())
+        # The set of touched days is bounded by the batch's time span.
+        days = [r.id_day for r in batch.select("id_day").union(dead.select("id_day")).distinct().collect()]
+        if not days:
+            return
+        touched = F.col("id_day").isin(days)
+        old = self._read(self._posts, STATE_COLUMNS).where(touched)
+        merged = latest_rows(old.drop("id_day").unionByName(batch.drop("id_day"))).withColumn("id_day", id_day())
+        self._replace(merged, self._posts)
+        old_dead = self._read(self._dead, "id bigint").where(touched)
+        self._replace(old_dead.unionByName(dead).distinct(), self._dead)

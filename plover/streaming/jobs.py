@@ -76,32 +76,54 @@ def start_post_state(records: DataFrame, table: PostStateTable, checkpoint_dir:
     return _trigger(writer, once, interval).start()
 
 
-class KeyedSnapshotTable:
-    """A table of rows keyed by some columns, replaced by key on each upsert.
+class KeyedTable:
+    """Rows keyed by some columns, stored partitioned by ``part_of(row)``.
 
-    Every upsert writes a new snapshot folder and then moves the pointer, so
-    a replayed batch produces the same table again.
+    An upsert replaces rows by key, touching only the partitions that hold the
+    batch's keys: those partitions are read, merged with the batch, staged and
+    swapped in with a dynamic partition overwrite.  Replaying a batch gives
+    the same partitions, so a restart never doubles anything.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, part_of):
         self.spark, self.path, self.keys, self.schema = spark, path, keys, schema
-        self._pointer = os.path.join(path, "_current")
+        self.part_of = part_of
+        self._data = os.path.join(path, "data")
 
-    def read(self) -> DataFrame:
+    def _all(self) -> DataFrame:
         try:
-            rows = self.spark.read.text(self._pointer).collect()
+            return self.spark.read.parquet(self._data)
         except Exception:
-            rows = []
-        if not rows:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(rows[0].value)
+            return self.spark.createDataFrame([], self.schema + ", part int")
+
+    def read(self) -> DataFrame:
+        return self._all().drop("part")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        merged = self.read().join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        snap = os.path.join(self.path, f"batch-{batch_id}-{uuid.uuid4().hex}")
-        merged.write.parquet(snap)
-        self.spark.createDataFrame([(snap,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._pointer)
+        new = rows.withColumn("part", self.part_of())
+        # One value per touched partition: bounded by the partition count.
+        parts = [r.part for r in new.select("part").distinct().collect()]
+        if not parts:
+            return
+        old = self._all().where(F.col("part").isin(parts))
+        merged = old.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
+        staged = os.path.join(self.path, "_staging", f"batch-{batch_id}-{uuid.uuid4().hex}")
+        merged.write.partitionBy("part").parquet(staged)
+        (self.spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self._data))
+
+
+def hashtag_ranking_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+    """Ranking table keyed by hashtag, spread over ``buckets`` hash partitions."""
+    return KeyedTable(spark, path, ["hashtag"], "hashtag string, n bigint",
+                      lambda: F.pmod(F.xxhash64("hashtag"), F.lit(buckets)).cast("int"))
+
+
+def windowed_counts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Windowed tag counts keyed by (window_start, tag), partitioned by window hour,
+    so a batch rewrites only the hours still open under the watermark."""
+    return KeyedTable(spark, path, ["window_start", "tag"], "window_start timestamp, tag string, n bigint",
+                      lambda: F.floor(F.unix_seconds("window_start") / F.lit(3600)).cast("int"))
 
 
 def hashtag_counts_stream(records: DataFrame) -> DataFrame:
@@ -111,7 +133,7 @@ def hashtag_counts_stream(records: DataFrame) -> DataFrame:
             .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n")))
 
 
-def start_hashtag_ranking(records: DataFrame, table: KeyedSnapshotTable, checkpoint_dir: str,
+def start_hashtag_ranking(records: DataFrame, table: KeyedTable, checkpoint_dir: str,
                           once: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Keep the hashtag ranking table current: each batch upserts the tags it changed."""
     writer = (hashtag_counts_stream(records).writeStream.outputMode("update")
@@ -132,7 +154,7 @@ def windowed_hashtag_counts_stream(records: DataFrame, delay: str = "2 hours") -
             .select(F.col("w.start").alias("window_start"), "tag", "n"))
 
 
-def start_windowed_hashtags(records: DataFrame, table: KeyedSnapshotTable, checkpoint_dir: str,
+def start_windowed_hashtags(records: DataFrame, table: KeyedTable, checkpoint_dir: str,
                             delay: str = "2 hours", once: bool = False,
                             interval: str = "1 minute") -> StreamingQuery:
     """Upsert windowed counts as they change; a window stops changing once the

@@ -71,14 +71,13 @@ def test_post_state_restart(spark, tmp_path):
 
 
 def test_hashtag_ranking_restart(spark, tmp_path):
-    table = jobs.KeyedSnapshotTable(spark, str(tmp_path / "tags"), ["hashtag"], "hashtag string, n bigint")
+    table = jobs.hashtag_ranking_table(spark, str(tmp_path / "tags"))
     _run_in_two_halves(spark, tmp_path, lambda rec, ck: jobs.start_hashtag_ranking(rec, table, ck, once=True))
     assert sorted(tuple(r) for r in table.read().collect()) == [("Covid", 2), ("covid", 1), ("news", 3)]
 
 
 def test_windowed_counts_restart(spark, tmp_path):
-    table = jobs.KeyedSnapshotTable(spark, str(tmp_path / "win"), ["window_start", "tag"],
-                                    "window_start timestamp, tag string, n bigint")
+    table = jobs.windowed_counts_table(spark, str(tmp_path / "win"))
     _run_in_two_halves(spark, tmp_path, lambda rec, ck: jobs.start_windowed_hashtags(rec, table, ck, once=True))
     got = sorted((r.tag, r.n) for r in table.read().collect())
     assert got == [("covid", 3), ("news", 3)]
