@@ -41,6 +41,20 @@ def is_json_object(text: Column) -> Column:
             & F.json_object_keys(text).isNotNull())
 
 
+def read_posts(spark, path: str, infer: bool = False) -> DataFrame:
+    """Read JSON-lines files of stream records from ``path``.
+
+    By default the declared record schema is used (no inference pass, stable
+    nested types); a damaged line gives a record with every field null.  With
+    ``infer`` the reader infers the nested schema from the files in one
+    distributed pass instead.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if infer:
+        return reader.json(path)
+    return reader.schema(RECORD_SCHEMA).json(path)
+
+
 def parse_feed(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Parse non-blank feed lines into ``line_id, file_name, line_no, parsed, record``.
 

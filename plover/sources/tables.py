@@ -41,3 +41,8 @@ def track_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "post_labels")
+
+
+def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small table from literal rows, e.g. a hand-kept lookup list."""
+    return spark.createDataFrame(list(rows), schema)

@@ -71,3 +71,16 @@ def test_chart_numbers(posts):
     assert series["23:45"] == 23.75 and abs(series["09:05"] - (9 + 5 / 60)) < 1e-12
     assert rows(sa.geo_mercator(posts)) == rows_of([(1, 10135433, 19152638), (5, 18808021, 14585266)])
     assert sa.country_total(posts).first().n == 4
+
+
+def test_read_posts_from_files(spark, tmp_path):
+    from plover.sources.feed import read_posts
+
+    path = tmp_path / "feed.jsonl"
+    path.write_text("\n".join(LINES) + "\n", encoding="utf-8")
+    declared = read_posts(spark, str(path))
+    assert declared.count() == 9
+    assert rows(sa.hashtag_frequency(declared)) == rows_of([
+        ("coronavirus", 4), ("health", 2), ("COVID19", 1), ("Coronavirus", 1), ("coronavírus", 1), ("covid19", 1)])
+    inferred = read_posts(spark, str(path), infer=True)
+    assert "entities" in inferred.columns and "_corrupt_record" in inferred.columns
