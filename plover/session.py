@@ -41,3 +41,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recompute from there, and later plans do not grow with each round."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(input_bytes: int, total_cores: int,
+                     partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a job over ``input_bytes`` of Parquet.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each (a few
+    hundred MB fits an executor core's memory share), never fewer than two
+    waves of tasks; adaptive execution then coalesces small partitions and
+    splits skewed ones at run time.  Pass the result to the session builder;
+    the library itself never changes a running session's settings.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.session.timeZone": "UTC",
+    }
