@@ -48,7 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 500) -> DataFrame:
+             max_rounds: int = 500, checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
     ``edges`` has ``src, dst, w`` (w > 0, no self loops).  Nodes are the
@@ -68,7 +68,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = cut_lineage(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    held = None
+    for i in range(max_rounds):
         flow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -76,9 +77,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                .join(flow, "node", "left")
                .select("node", "has_out", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
-        new = cut_lineage(new)
+        # Every few rounds the ranks go to the shared checkpoint folder; in
+        # between they are cached, which keeps each round cheap.
+        new = cut_lineage(new) if i % checkpoint_every == checkpoint_every - 1 else new.persist()
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("diff"),
                         F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dang")).first()
+        if held is not None:
+            held.unpersist()
+        held = new
         ranks = new.drop("old")
         dangling = stats.dang or 0.0
         if stats.diff < tol:
@@ -120,16 +126,21 @@ def follow_links(links: DataFrame) -> DataFrame:
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
     finished = state.where(F.col("done")).select("id", F.col("cur").alias("root_id"), "depth")
-    looping = state.where(~F.col("done")).select("id", "cur")
-    return finished.unionByName(_loop_depths(items, looping, total)) \
+    looping = cut_lineage(state.where(~F.col("done")).select("id", "cur"))
+    n_looping = looping.count()
+    if n_looping == 0:
+        return finished.select("id", "root_id", F.col("depth").cast("int").alias("depth"))
+    return finished.unionByName(_loop_depths(items, looping, n_looping)) \
         .select("id", "root_id", F.col("depth").cast("int").alias("depth"))
 
 
 def _loop_depths(items: DataFrame, looping: DataFrame, bound: int) -> DataFrame:
     """Depth of items whose links end in a loop: items before the loop plus the loop's length.
 
-    ``looping`` pointers have jumped at least ``bound`` links, so each points
-    into its loop; the set of targets is exactly the loop items.  A second
+    ``looping`` pointers have jumped past every path outside a loop, so each
+    points into its loop; the set of targets is exactly the loop items.  A
+    looping item's path stays among the ``bound`` looping items, so
+    ``log2(bound)`` doubling rounds cover it.  A second
     doubling pass over the looping items counts non-loop items on each path
     and finds each loop's smallest id, which names the loop.
     """
