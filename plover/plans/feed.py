@@ -32,3 +32,4 @@ def json_quarantine_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_scan_inferred_from(spark: SparkSession, folder: str) -> DataFrame:
     return feed.json_scan_inferred(tables.feed_lines(spark, folder), new_folder(spark, "feed-text"))
+

@@ -163,3 +163,12 @@ def start_windowed_hashtags(records: DataFrame, table: KeyedTable, checkpoint_di
               .foreachBatch(lambda df, bid: table.upsert(df, bid))
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, once, interval).start()
+
+
+# The landed post table in SQL: one row per post delivery of the stream.
+LANDED_POSTS_SQL = """
+SELECT id, received_at, epoch_ms(TRY_CAST(timestamp_ms AS BIGINT)) AS event_time, "user".id AS user_id,
+       lang, coalesce(extended_tweet.full_text, "text") AS full_text,
+       coalesce([h."text" FOR h IN entities.hashtags], []) AS hashtags, retweet_count, favorite_count
+FROM stream_posts WHERE id IS NOT NULL
+"""

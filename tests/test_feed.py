@@ -110,3 +110,4 @@ def test_report_counts_match_analyses(spark, sf01, tmp_path):
     # a second run replaces the first
     run_report(feed_records(lines.limit(10)), str(tmp_path / "r"))
     assert len(spark.read.text(str(tmp_path / "r" / "hashtag_frequency")).collect()) <= 10
+

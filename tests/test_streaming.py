@@ -81,3 +81,11 @@ def test_windowed_counts_restart(spark, tmp_path):
     _run_in_two_halves(spark, tmp_path, lambda rec, ck: jobs.start_windowed_hashtags(rec, table, ck, once=True))
     got = sorted((r.tag, r.n) for r in table.read().collect())
     assert got == [("covid", 3), ("news", 3)]
+
+
+def test_landed_posts_match_sql(spark, sf01, odd):
+    from tests.conftest import assert_same_rows, duck
+
+    for folder in (sf01, odd):
+        records = spark.read.parquet(f"{folder}/stream_posts.parquet")
+        assert_same_rows(jobs.landed_posts(records), duck(folder), jobs.LANDED_POSTS_SQL)
