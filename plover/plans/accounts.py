@@ -29,6 +29,47 @@ def upsert_profiles(current: DataFrame, lookups: DataFrame) -> DataFrame:
     return account_latest_profile(current.unionByName(lookups.select("user_id", "observed_at", *PROFILE)))
 
 
+class ProfileTable:
+    """Current profiles keyed by user_id, stored in ``buckets`` hash partitions.
+
+    An upsert reads only the buckets holding the batch's accounts, keeps the
+    most recent lookup per account and swaps those buckets in with a dynamic
+    partition overwrite; re-running a batch gives the same table.
+    """
+
+    SCHEMA = ("user_id bigint, observed_at timestamp, screen_name string, name string, "
+              "verified boolean, location string, followers_count bigint")
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.spark, self.path, self.buckets = spark, path, buckets
+        self._data = os.path.join(path, "data")
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
+
+    def _all(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self._data)
+        except Exception:
+            return self.spark.createDataFrame([], self.SCHEMA + ", bucket int")
+
+    def read(self) -> DataFrame:
+        return self._all().drop("bucket")
+
+    def upsert(self, lookups: DataFrame) -> None:
+        batch = account_latest_profile(lookups).withColumn("bucket", self._bucket())
+        # At most ``buckets`` values.
+        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        old = self._all().where(F.col("bucket").isin(touched)).drop("bucket")
+        merged = upsert_profiles(old, batch.drop("bucket")).withColumn("bucket", self._bucket())
+        staged = os.path.join(self.path, "_staging", uuid.uuid4().hex)
+        merged.write.partitionBy("bucket").parquet(staged)
+        (self.spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self._data))
+
+
 def follower_growth(lookups: DataFrame) -> DataFrame:
     """Per account looked up at two or more times: followers at the first and last lookup."""
     agg = lookups.groupBy("user_id").agg(
@@ -144,9 +185,9 @@ def _accounts(spark, folder):
 
 
 def account_latest_profile_from(spark, folder):
-    path = new_folder(spark, "profiles")
-    account_latest_profile(_accounts(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    table = ProfileTable(spark, new_folder(spark, "profiles"))
+    table.upsert(_accounts(spark, folder))
+    return table.read()
 
 
 def follower_growth_from(spark, folder):

@@ -93,3 +93,16 @@ def test_account_history_merge_in_two_batches(spark, sf01, tmp_path):
     table.merge(lookups.where(F.col("observed_at") >= F.lit("2026-03-05").cast("timestamp")))
     once = {tuple(r) for r in ac.account_history(lookups).collect()}
     assert {tuple(r) for r in table.history().collect()} == once
+
+
+def test_profile_table_upsert_in_two_batches(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    lookups = spark.read.parquet(f"{sf01}/accounts.parquet")
+    table = ac.ProfileTable(spark, str(tmp_path / "p"))
+    cut = F.lit("2026-03-05").cast("timestamp")
+    table.upsert(lookups.where(F.col("observed_at") >= cut))
+    table.upsert(lookups.where(F.col("observed_at") < cut))
+    table.upsert(lookups.where(F.col("observed_at") < cut))
+    want = {tuple(r) for r in ac.account_latest_profile(lookups).collect()}
+    assert {tuple(r) for r in table.read().select(*ac.account_latest_profile(lookups).columns).collect()} == want
