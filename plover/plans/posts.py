@@ -7,7 +7,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plover.functions.records import epoch_ms, event_time, millis_to_timestamp, record_kind
+from plover.functions.records import epoch_ms, millis_to_timestamp, record_kind
 from plover.functions.records import hour_of_epoch_ms
 from plover.operators.dedup import latest_delivery
 from plover.operators.joins import with_exists_flag

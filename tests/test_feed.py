@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from plover.plans import feed as feed_jobs
 from plover.plans.report import ANALYSES, run_report
 from plover.sources.feed import feed_records, json_scan_inferred
-from plover.plans import saved_analyses as sa
 
 
 def _expected(line):

@@ -1,6 +1,5 @@
 """Hashtag, text, geo and account jobs against SQL or brute-force Python."""
 
-import re
 import unicodedata
 from collections import Counter
 
