@@ -25,7 +25,10 @@ def near_duplicate_texts(posts: DataFrame, num_bands: int = 10, rows: int = 6,
     ``user_id``, ``n_posts`` and ``n_authors`` of the group.
     """
     dp = latest_delivery(posts, {"text": full_text(), "user_id": "user.id"})
-    tok = dp.where(F.col("text").isNotNull()).select("id", "user_id", words(F.col("text")).alias("tokens"))
+    # Repost prefixes ("RT @name: ") are dropped so that a repost, edited or
+    # not, compares by the text it carries.
+    body = F.regexp_replace(F.col("text"), r"^(RT @\w+: ?)+", "")
+    tok = dp.where(F.col("text").isNotNull()).select("id", "user_id", words(body).alias("tokens"))
     grams = NGram(n=3, inputCol="tokens", outputCol="g").transform(tok)
     sh = cut_lineage(grams.select(
         "id", "user_id",
