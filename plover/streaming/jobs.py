@@ -165,6 +165,17 @@ def start_windowed_hashtags(records: DataFrame, table: KeyedTable, checkpoint_di
     return _trigger(writer, once, interval).start()
 
 
+
+def start_final_windows(records: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "2 hours",
+                        once: bool = False, interval: str = "1 minute") -> StreamingQuery:
+    """Append each (hour, tag) count to Parquet files under ``out_dir`` exactly once,
+    when the watermark passes the end of its hour (the file sink's log makes
+    the output exactly-once across restarts)."""
+    writer = (windowed_hashtag_counts_stream(records, delay).writeStream.outputMode("append")
+              .format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir))
+    return _trigger(writer, once, interval).start()
+
+
 # The landed post table in SQL: one row per post delivery of the stream.
 LANDED_POSTS_SQL = """
 SELECT id, received_at, epoch_ms(TRY_CAST(timestamp_ms AS BIGINT)) AS event_time, "user".id AS user_id,

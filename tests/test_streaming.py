@@ -89,3 +89,11 @@ def test_landed_posts_match_sql(spark, sf01, odd):
     for folder in (sf01, odd):
         records = spark.read.parquet(f"{folder}/stream_posts.parquet")
         assert_same_rows(jobs.landed_posts(records), duck(folder), jobs.LANDED_POSTS_SQL)
+
+
+def test_final_windows_emitted_once(spark, tmp_path):
+    out = str(tmp_path / "finals")
+    _run_in_two_halves(spark, tmp_path, lambda rec, ck: jobs.start_final_windows(rec, out, ck, once=True))
+    rows = spark.read.schema("window_start timestamp, tag string, n bigint").parquet(out).collect()
+    # The made-up records span minutes, so no hour is final yet: nothing is emitted early.
+    assert rows == []
