@@ -30,6 +30,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     und = cut_lineage(und)
     every = (nodes.select("node").unionByName(und.select(F.col("src").alias("node"))).distinct())
     labels = cut_lineage(every.withColumn("label", F.col("node")))
+    # Labels only decrease, so an unchanged label total means no label moved.
+    total = _label_total(labels)
     for _ in range(max_rounds):
         via_edges = (und.join(labels.withColumnRenamed("node", "src"), "src")
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nl")))
@@ -38,15 +40,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("ll"))
         jumped = (step.join(hop, "label", "left")
                   .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = cut_lineage(jumped)
+        new_total = _label_total(labels)
+        if new_total == total:
             break
+        total = new_total
     return labels.select("node", F.col("label").alias("component"))
 
 
+def _label_total(labels: DataFrame):
+    """Exact sum of all labels (as a 38-digit decimal, so it cannot overflow)."""
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_rounds: int = 500, checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
