@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plover.functions.records import epoch_ms
 from plover.operators.dedup import latest_delivery
 from plover.operators.joins import broadcast_if_small
+from plover.plans.posts import DISTINCT_POSTS_CTE
 from plover.sources import tables
 
 
@@ -88,3 +89,17 @@ def trending_hashtags_from(spark, folder):
 def location_to_country_from(spark, folder):
     return location_to_country(tables.stream_posts(spark, folder), tables.accounts(spark, folder),
                                tables.places(spark, folder), tables.track_terms(spark, folder))
+
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH {DISTINCT_POSTS_CTE},
+u AS (SELECT DISTINCT id, ms - ms % 3600000 AS w, lower(t) AS hashtag FROM (
+        SELECT id, TRY_CAST(timestamp_ms AS BIGINT) AS ms, unnest(entities.hashtags)."text" AS t FROM dp)
+      WHERE ms IS NOT NULL AND t IS NOT NULL),
+c AS (SELECT hashtag, w, count(*) AS n FROM u GROUP BY 1, 2),
+s AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY hashtag ORDER BY w
+                    RANGE BETWEEN 86400000 PRECEDING AND 3600000 PRECEDING), 0) / 24.0 AS baseline FROM c)
+SELECT epoch_ms(w) AS window_start, hashtag, n, round(baseline, 3) AS baseline,
+       (n - baseline) / sqrt(baseline + 1) AS score
+FROM s WHERE n >= 5 AND n >= 3 * (baseline + 1)
+"""

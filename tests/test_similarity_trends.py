@@ -46,3 +46,10 @@ def test_location_to_country_counts_all_posts(spark, sf01):
     assert total == posts.where("id IS NOT NULL").select("id").distinct().count()
     codes = {r.country_code for r in got.collect()}
     assert "US" in codes
+
+
+def test_trending_matches_sql(spark, sf01, odd):
+    from tests.conftest import assert_same_rows, duck
+
+    for folder in (sf01, odd):
+        assert_same_rows(trends.trending_hashtags_from(spark, folder), duck(folder), trends.TRENDING_HASHTAGS_SQL)
