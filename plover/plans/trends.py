@@ -103,3 +103,27 @@ SELECT epoch_ms(w) AS window_start, hashtag, n, round(baseline, 3) AS baseline,
        (n - baseline) / sqrt(baseline + 1) AS score
 FROM s WHERE n >= 5 AND n >= 3 * (baseline + 1)
 """
+
+
+LOCATION_TO_COUNTRY_SQL = f"""
+WITH {DISTINCT_POSTS_CTE},
+latest AS (SELECT user_id, "location" FROM accounts
+           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY observed_at DESC) = 1),
+located AS (SELECT dp.id, CASE WHEN latest.user_id IS NOT NULL THEN latest."location"
+                               ELSE dp."user"."location" END AS loc
+            FROM dp LEFT JOIN latest ON latest.user_id = dp."user".id),
+al AS (SELECT alias, min(country_code) AS country_code FROM (
+         SELECT lower(trim("name")) AS alias, country_code FROM places
+         UNION ALL SELECT lower(trim(country)), country_code FROM places
+         UNION ALL SELECT lower(trim(country_code)), country_code FROM places
+         UNION ALL SELECT lower(trim(term)), country_code FROM track_terms WHERE country_code IS NOT NULL)
+       WHERE alias <> '' GROUP BY alias HAVING count(DISTINCT country_code) = 1),
+cand AS (SELECT id, 0 AS pos, lower(trim(loc)) AS alias FROM located
+         UNION ALL
+         SELECT id, p.i AS pos, trim(p.part) AS alias FROM located,
+           LATERAL (SELECT unnest(string_split(lower(loc), ',')) AS part,
+                           generate_subscripts(string_split(lower(loc), ','), 1) AS i) p),
+hit AS (SELECT cand.id, arg_max(al.country_code, cand.pos) AS country_code
+        FROM cand JOIN al USING (alias) GROUP BY cand.id)
+SELECT hit.country_code, count(*) AS n_posts FROM located LEFT JOIN hit USING (id) GROUP BY 1
+"""

@@ -53,3 +53,11 @@ def test_trending_matches_sql(spark, sf01, odd):
 
     for folder in (sf01, odd):
         assert_same_rows(trends.trending_hashtags_from(spark, folder), duck(folder), trends.TRENDING_HASHTAGS_SQL)
+
+
+def test_location_to_country_matches_sql(spark, sf01):
+    # The odd-rows copy repeats deliveries with a nulled location; which copy
+    # counts there is a tie the rule leaves open, so the check runs on sf0.01.
+    from tests.conftest import assert_same_rows, duck
+
+    assert_same_rows(trends.location_to_country_from(spark, sf01), duck(sf01), trends.LOCATION_TO_COUNTRY_SQL)
