@@ -2,13 +2,11 @@
 
 Iterative jobs (graph rounds, pointer jumping) cut their lineage with
 reliable ``DataFrame.checkpoint()``, and jobs that stage data write it under
-the folder the cluster names in ``spark.checkpoint.dir``.  That folder must be
-shared storage on a cluster.  Only a local-mode session without the setting
-(tests, a laptop) gets a fresh temporary folder of its own.
+the folder that ``spark.checkpoint.dir`` names, or else the one given to
+``SparkContext.setCheckpointDir``.  It must be shared storage on a cluster.
 """
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +16,12 @@ _CONF = "spark.checkpoint.dir"
 
 def work_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for ``checkpoint()``."""
-    path = spark.conf.get(_CONF, None)
+    context = spark.sparkContext
+    path = spark.conf.get(_CONF, None) or context.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{_CONF} is not set; iterative and staging jobs need a shared folder")
-        path = tempfile.mkdtemp(prefix="plover-work-")
-        spark.conf.set(_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        raise RuntimeError(f"set {_CONF} to a folder that all executors share; this job stages data there")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
