@@ -27,10 +27,11 @@ def document_secrets(spark, folder):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     patterns = F.filter("secrets", lambda s: s["kind"] != "model")
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in secret_scan.KINDS]
-    return found.select("doc_id", *counts[:3], F.sha2(joined(patterns), 256).alias("base_sha256"),
-                        joined(F.col("secrets")).alias("spans"), counts[3])
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(patterns), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"), count("model"))
 
 
 def toxicity_scores(spark, folder):
