@@ -6,8 +6,19 @@
 
 from pyspark.sql import functions as F
 
-from plover.llm import decontaminate, near_dedup, packing, secret_scan, toxicity
+from plover.llm import (
+    decontaminate,
+    fingerprints,
+    licenses,
+    near_dedup,
+    packing,
+    secret_scan,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from plover.llm.tokens import tokenizer_path
+from plover.session import cut_lineage
 from plover.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -52,3 +63,43 @@ def benchmark_copies(spark, folder):
     """Passages of documents that copy a test item, edited ones too."""
     return decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")) \
         .drop("text_id")
+
+
+def document_token_counts(spark, folder):
+    """Every document's length in greedy word pieces."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.with_token_counts(docs, tokenizer_path(WORD_TOKENIZER)).select("doc_id", "n_tokens")
+
+
+# host, path, verdict
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+
+def url_verdicts(spark, folder):
+    """Every page's URL judged by the URL rules."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)
+
+
+def license_scan(spark, folder):
+    """Per document, the license names and notices in its text."""
+    return licenses.license_report(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark, folder):
+    """Every document's fingerprint beside that of a half-edited copy and of the next document.
+
+    ``n_near`` counts the documents within three bits, itself included, for ids divisible by 100.
+    """
+    made = cut_lineage(fingerprints.edited_fingerprints(read_table(spark, folder, "documents")))
+    asked = F.col("doc_id") % 100 == 0
+    queries = made.where(asked).select(F.col("hi").alias("qhi"), F.col("lo").alias("qlo")).distinct()
+    near = fingerprints.find_near(made.groupBy("hi", "lo").agg(F.count("*").alias("n")), queries) \
+        .groupBy(F.col("qhi").alias("hi"), F.col("qlo").alias("lo")).agg(F.sum("n").alias("n_near"))
+    return made.join(near, ["hi", "lo"], "left").withColumn("n_near", F.when(asked, F.col("n_near"))).drop("hi", "lo")

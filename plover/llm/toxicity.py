@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from plover.llm.words import filled, hash_words, mix, slices, split_words
 
-SAMPLE = 5000
+SAMPLE = 4000
 TABLE_BITS = 20
 PREFIXES = range(3, 10)
 WIDTHS = (1, 2, 3)
