@@ -12,6 +12,7 @@ from plover.llm import (
     licenses,
     near_dedup,
     packing,
+    passages,
     secret_scan,
     token_counts,
     toxicity,
@@ -103,3 +104,8 @@ def document_fingerprints(spark, folder):
     near = fingerprints.find_near(made.groupBy("hi", "lo").agg(F.count("*").alias("n")), queries) \
         .groupBy(F.col("qhi").alias("hi"), F.col("qlo").alias("lo")).agg(F.sum("n").alias("n_near"))
     return made.join(near, ["hi", "lo"], "left").withColumn("n_near", F.when(asked, F.col("n_near"))).drop("hi", "lo")
+
+
+def repeated_passages(spark, folder):
+    """Stretches of 50 or more words that documents share, and where each also stands."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
