@@ -1,6 +1,7 @@
 """Command line: run the batch report, or one analysis, over a dataset folder.
 
     python -m plover report TABLES_DIR OUT_DIR
+    python -m plover report-files JSON_LINES_DIR OUT_DIR
     python -m plover run ANALYSIS TABLES_DIR OUT_DIR
 
 ``ANALYSIS`` is the name of an analysis in ``plover.plans`` (for example
@@ -35,6 +36,9 @@ def main(argv=None) -> int:
     rep = sub.add_parser("report", help="parse the feed, run and save the ten analyses")
     rep.add_argument("tables")
     rep.add_argument("out")
+    raw = sub.add_parser("report-files", help="the same report over a folder of JSON-lines files")
+    raw.add_argument("tables")
+    raw.add_argument("out")
     run = sub.add_parser("run", help="run one analysis and save it as Parquet")
     run.add_argument("analysis")
     run.add_argument("tables")
@@ -42,10 +46,11 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("plover").getOrCreate()
-    if args.command == "report":
-        from plover.plans.report import report_batch
+    if args.command in ("report", "report-files"):
+        from plover.plans.report import report_batch, report_from_files
 
-        for row in report_batch(spark, args.tables, args.out).collect():
+        run_report = report_batch if args.command == "report" else report_from_files
+        for row in run_report(spark, args.tables, args.out).collect():
             print(f"{row.analysis}\t{row.n_rows}")
     else:
         find_analysis(args.analysis)(spark, args.tables).write.mode("errorifexists").parquet(args.out)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plover.session import cut_lineage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has ``node``; ``edges`` has ``src, dst`` (undirected); edge
@@ -32,7 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     labels = cut_lineage(every.withColumn("label", F.col("node")))
     # Labels only decrease, so an unchanged label total means no label moved.
     total = _label_total(labels)
-    for _ in range(max_rounds):
+    while True:
         via_edges = (und.join(labels.withColumnRenamed("node", "src"), "src")
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nl")))
         step = (labels.join(via_edges, "node", "left")
@@ -95,6 +95,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         dangling = stats.dang or 0.0
         if stats.diff < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds; raise max_rounds or tol")
     return ranks.select("node", "rank")
 
 

@@ -1,20 +1,12 @@
-"""Keyed state tables kept as Parquet snapshots.
-
-A post-state table holds one row per post id (its latest delivery) and a
-tombstone table holds every id named by a deletion notice.  Merging a batch
-writes a new snapshot folder next to the old one, so a reader never sees a
-half-written table and a failed merge leaves the last snapshot intact.
-Merging the same records again gives the same table (idempotent): the
-latest-delivery rule and the tombstone set are both set-like.
-"""
+"""Post state: one row per post id, its latest delivery, and the ids named by deletion notices."""
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.records import event_time
+from plover.operators.store import VersionedTable
 
 STATE_COLUMNS = "id bigint, user_id bigint, event_time timestamp, received_at timestamp, " \
                 "retweet_count bigint, favorite_count bigint"
@@ -55,55 +47,28 @@ def id_day(id_col: str = "id"):
 
 
 class PostStateTable:
-    """Post state and tombstones, both partitioned by ``id_day``.
+    """Post state and tombstones, each a versioned table in parts by ``id_day``.
 
-    A merge reads only the day partitions its batch touches, combines them
-    with the batch, stages the result and replaces just those partitions
-    (dynamic partition overwrite).  Merging the same records again yields the
-    same partitions, so a batch replayed after a failure repairs any partial
-    merge.
+    A merge rewrites only the days its batch touches.  Merging the same records
+    again gives the same table, so a batch replayed after a failure completes it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._posts = os.path.join(path, "posts")
-        self._dead = os.path.join(path, "deleted")
-
-    def _read(self, where: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(where)
-        except Exception:
-            return self.spark.createDataFrame([], schema + ", id_day int")
+        self._posts = VersionedTable(spark, os.path.join(path, "posts"), STATE_COLUMNS, id_day)
+        self._dead = VersionedTable(spark, os.path.join(path, "deleted"), "id bigint", id_day)
 
     def state(self) -> DataFrame:
-        return self._read(self._posts, STATE_COLUMNS).drop("id_day")
+        return self._posts.read()
 
     def tombstones(self) -> DataFrame:
-        return self._read(self._dead, "id bigint").drop("id_day")
+        return self._dead.read()
 
     def table(self) -> DataFrame:
         return current_posts(self.state(), self.tombstones())
 
-    def _replace(self, rows: DataFrame, target: str) -> None:
-        staged = os.path.join(self.path, "_staging", uuid.uuid4().hex)
-        rows.write.partitionBy("id_day").parquet(staged)
-        (self.spark.read.schema(rows.schema).parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("id_day").parquet(target))
-
     def merge(self, records: DataFrame) -> None:
         """Upsert a batch of stream records: latest delivery wins per id, and ids of
         deletion notices join the tombstones (applied on read, so a notice that
         arrives before its post still removes it)."""
-        batch = latest_rows(deliveries(records)).withColumn("id_day", id_day())
-        dead = deleted_ids(records).withColumn("id_day", id_day())
-        # The set of touched days is bounded by the batch's time span.
-        days = [r.id_day for r in batch.select("id_day").union(dead.select("id_day")).distinct().collect()]
-        if not days:
-            return
-        touched = F.col("id_day").isin(days)
-        old = self._read(self._posts, STATE_COLUMNS).where(touched)
-        merged = latest_rows(old.drop("id_day").unionByName(batch.drop("id_day"))).withColumn("id_day", id_day())
-        self._replace(merged, self._posts)
-        old_dead = self._read(self._dead, "id bigint").where(touched)
-        self._replace(old_dead.unionByName(dead).distinct(), self._dead)
+        self._posts.update(latest_rows(deliveries(records)), lambda old, new: latest_rows(old.unionByName(new)))
+        self._dead.update(deleted_ids(records), lambda old, new: old.unionByName(new).distinct())

@@ -1,7 +1,6 @@
 """Account profile jobs: current profile, follower change, history, as-of lookup."""
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from plover.functions.records import epoch_ms
 from plover.operators.dedup import latest_delivery
 from plover.operators.sequence import previous_in_order, running_max
+from plover.operators.store import VersionedTable
 from plover.session import new_folder
 from plover.plans.posts import DISTINCT_POSTS_CTE
 from plover.sources import tables
@@ -29,45 +29,24 @@ def upsert_profiles(current: DataFrame, lookups: DataFrame) -> DataFrame:
     return account_latest_profile(current.unionByName(lookups.select("user_id", "observed_at", *PROFILE)))
 
 
-class ProfileTable:
-    """Current profiles keyed by user_id, stored in ``buckets`` hash partitions.
+def _by_account(buckets: int):
+    return lambda: F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
 
-    An upsert reads only the buckets holding the batch's accounts, keeps the
-    most recent lookup per account and swaps those buckets in with a dynamic
-    partition overwrite; re-running a batch gives the same table.
-    """
+
+class ProfileTable:
+    """Current profiles in ``buckets`` hash parts; an upsert rewrites only the parts of its accounts."""
 
     SCHEMA = ("user_id bigint, observed_at timestamp, screen_name string, name string, "
               "verified boolean, location string, followers_count bigint")
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
-        self._data = os.path.join(path, "data")
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
-
-    def _all(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._data)
-        except Exception:
-            return self.spark.createDataFrame([], self.SCHEMA + ", bucket int")
+        self._table = VersionedTable(spark, path, self.SCHEMA, _by_account(buckets))
 
     def read(self) -> DataFrame:
-        return self._all().drop("bucket")
+        return self._table.read()
 
     def upsert(self, lookups: DataFrame) -> None:
-        batch = account_latest_profile(lookups).withColumn("bucket", self._bucket())
-        # At most ``buckets`` values.
-        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        old = self._all().where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = upsert_profiles(old, batch.drop("bucket")).withColumn("bucket", self._bucket())
-        staged = os.path.join(self.path, "_staging", uuid.uuid4().hex)
-        merged.write.partitionBy("bucket").parquet(staged)
-        (self.spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self._data))
+        self._table.update(account_latest_profile(lookups), upsert_profiles)
 
 
 def follower_growth(lookups: DataFrame) -> DataFrame:
@@ -105,52 +84,34 @@ def account_history(lookups: DataFrame) -> DataFrame:
 
 
 class AccountHistoryTable:
-    """History table kept as snapshots, with the lookup log it is derived from.
+    """History table with the lookup log it is derived from, both in hash parts by account.
 
-    Merging new lookups appends them to the log and rebuilds the versions of
-    the accounts they touch only; other accounts' rows are carried over.
-    The rebuild closes the open version of a touched account when a change
-    arrives, and handles lookups that arrive out of order.
+    New lookups join the log, and the history of the parts they fall in is
+    rebuilt from it, which closes open versions and handles lookups that arrive
+    out of order.  Other parts are not read.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._pointer = os.path.join(path, "_current")
-
-    def _snap(self):
-        try:
-            rows = self.spark.read.text(self._pointer).collect()
-        except Exception:
-            return None
-        return rows[0].value if rows else None
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        tracked = "screen_name string, verified boolean, location string"
+        part = _by_account(buckets)
+        self._log = VersionedTable(spark, os.path.join(path, "log"), f"user_id bigint, observed_at timestamp, {tracked}", part)
+        self._history = VersionedTable(
+            spark, os.path.join(path, "history"), f"user_id bigint, valid_from timestamp, valid_to timestamp, {tracked}", part)
+        self._part = part
 
     def history(self) -> DataFrame:
-        snap = self._snap()
-        if snap is None:
-            return None
-        return self.spark.read.parquet(os.path.join(snap, "history"))
+        return self._history.read()
 
-    def log(self) -> DataFrame | None:
-        snap = self._snap()
-        if snap is None:
-            return None
-        return self.spark.read.parquet(os.path.join(snap, "log"))
+    def log(self) -> DataFrame:
+        return self._log.read()
 
     def merge(self, lookups: DataFrame) -> None:
         new = lookups.select("user_id", "observed_at", *TRACKED)
-        old_log, old_hist = self.log(), self.history()
-        log = new if old_log is None else old_log.unionByName(new)
-        log = log.dropDuplicates(["user_id", "observed_at"])
-        touched = new.select("user_id").distinct()
-        rebuilt = account_history(log.join(touched, "user_id", "left_semi"))
-        hist = rebuilt if old_hist is None else \
-            old_hist.join(touched, "user_id", "left_anti").unionByName(rebuilt)
-        snap = os.path.join(self.path, f"snapshot-{uuid.uuid4().hex}")
-        log.write.parquet(os.path.join(snap, "log"))
-        hist.write.parquet(os.path.join(snap, "history"))
-        self.spark.createDataFrame([(snap,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._pointer)
+        self._log.update(new, lambda old, rows: old.unionByName(rows).dropDuplicates(["user_id", "observed_at"]))
+        # At most one value per part.
+        parts = [r[0] for r in new.select(self._part()).distinct().collect()]
+        touched = self.log().where(self._part().isin(parts))
+        self._history.update(account_history(touched), lambda old, rows: rows)
 
 
 def posts_with_author_profile_asof(posts: DataFrame, lookups: DataFrame) -> DataFrame:

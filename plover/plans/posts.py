@@ -56,7 +56,7 @@ def deleted_posts(posts: DataFrame) -> DataFrame:
     notices = posts.where(F.col("delete.status.id").isNotNull())
     ms = epoch_ms("delete.timestamp_ms")
     first = (notices.groupBy(F.col("delete.status.id").alias("id"))
-             .agg(F.min(F.struct(F.col("received_at"), ms.alias("ms"),
+             .agg(F.min(F.struct(F.col("received_at"), ms.isNull(), ms.alias("ms"),
                                  F.col("delete.status.user_id").alias("user_id"))).alias("_n")))
     out = first.select("id", F.col("_n.user_id").alias("user_id"),
                        millis_to_timestamp(F.col("_n.ms")).alias("deleted_at"))
@@ -97,7 +97,7 @@ def arrival_lag_report(posts: DataFrame, late_s: int = 300) -> DataFrame:
     """Per event hour: posts, posts first arriving more than ``late_s`` seconds after
     creation, and the largest lag."""
     first = (posts.where(F.col("id").isNotNull()).groupBy("id")
-             .agg(F.min(F.struct(F.col("received_at"), epoch_ms().alias("ms"))).alias("_f")))
+             .agg(F.min(F.struct(F.col("received_at"), epoch_ms().isNull(), epoch_ms().alias("ms"))).alias("_f")))
     ms = F.col("_f.ms")
     lag = (F.unix_micros(F.col("_f.received_at")) - ms * F.lit(1000)) / F.lit(1_000_000.0)
     per = first.where(ms.isNotNull()).select(hour_of_epoch_ms(ms).alias("hour"), lag.alias("lag"))
@@ -164,7 +164,7 @@ WITH n AS (
          TRY_CAST("delete".timestamp_ms AS BIGINT) AS ms, received_at
   FROM stream_posts WHERE "delete".status.id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY "delete".status.id
-                             ORDER BY received_at, TRY_CAST("delete".timestamp_ms AS BIGINT) NULLS FIRST,
+                             ORDER BY received_at, TRY_CAST("delete".timestamp_ms AS BIGINT) NULLS LAST,
                                       "delete".status.user_id NULLS FIRST) = 1)
 SELECT id, user_id, epoch_ms(ms) AS deleted_at,
        id IN (SELECT id FROM stream_posts WHERE id IS NOT NULL) AS seen
@@ -202,7 +202,7 @@ WITH f AS (
   SELECT id, received_at, TRY_CAST(timestamp_ms AS BIGINT) AS ms FROM stream_posts
   WHERE id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at,
-                                TRY_CAST(timestamp_ms AS BIGINT) NULLS FIRST) = 1),
+                                TRY_CAST(timestamp_ms AS BIGINT) NULLS LAST) = 1),
 l AS (SELECT epoch_ms(ms - ms % 3600000) AS hour,
              (epoch_us(received_at) - ms * 1000) / 1000000.0 AS lag FROM f WHERE ms IS NOT NULL)
 SELECT hour, count(*) AS n_posts, count(*) FILTER (WHERE lag > 300) AS n_late,

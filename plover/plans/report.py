@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from plover.plans import saved_analyses as sa
 from plover.session import new_folder
 from plover.sources import tables
-from plover.sources.feed import feed_records
+from plover.sources.feed import feed_records, read_posts
 from plover.sources.sinks import write_result
+from plover.sources.tables import literal_table
 
 
 def _ranked(key: str):
@@ -46,7 +47,7 @@ def run_report(records: DataFrame, out_dir: str) -> DataFrame:
     """Run and save the ten analyses under ``out_dir``; return the manifest.
 
     ``records`` has the stream record fields.  The manifest ``(analysis,
-    n_rows)`` is saved as ``out_dir/_manifest`` and returned as read back.
+    n_rows, total)``, where ``total`` sums the result's counts, is saved as ``out_dir/_manifest`` and returned as read back.
     """
     spark = records.sparkSession
     staged = os.path.join(out_dir, "_records")
@@ -57,22 +58,27 @@ def run_report(records: DataFrame, out_dir: str) -> DataFrame:
         path = os.path.join(out_dir, name)
         write_result(fn(posts), path, order_by=order() or None, single_file=True)
         counts.append(spark.read.text(path).select(F.lit(name).alias("analysis"),
-                                                   F.lit(1).alias("one")))
+                                                   F.coalesce(F.get_json_object("value", "$.n").cast("bigint"), F.lit(1)).alias("n")))
     saved = counts[0]
     for c in counts[1:]:
         saved = saved.unionByName(c)
-    names = spark.createDataFrame([(n,) for n, _, _ in ANALYSES], "analysis string")
-    manifest = (names.join(saved.groupBy("analysis").agg(F.count("one").alias("n_rows")),
+    names = literal_table(spark, [(n,) for n, _, _ in ANALYSES], "analysis string")
+    manifest = (names.join(saved.groupBy("analysis").agg(F.count("n").alias("n_rows"), F.sum("n").alias("total")),
                            "analysis", "left")
-                .select("analysis", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
+                .select("analysis", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "total")]))
     mpath = os.path.join(out_dir, "_manifest")
     write_result(manifest, mpath, order_by=[F.col("analysis")])
-    return spark.read.schema("analysis string, n_rows bigint").json(mpath)
+    return spark.read.schema("analysis string, n_rows bigint, total bigint").json(mpath)
 
 
 def report_batch(spark: SparkSession, feed_folder: str, out_dir: str) -> DataFrame:
     """Parse the feed lines of a dataset folder and run the report into ``out_dir``."""
-    return run_report(feed_records(tables.feed_lines(spark, feed_folder)), out_dir)
+    return run_report(feed_records(tables.feed_lines(spark, feed_folder)), out_dir).select("analysis", "n_rows")
+
+
+def report_from_files(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
+    """Run the report over a folder of JSON-lines files."""
+    return run_report(read_posts(spark, files), out_dir)
 
 
 def report_batch_from(spark: SparkSession, folder: str) -> DataFrame:

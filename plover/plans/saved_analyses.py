@@ -80,7 +80,7 @@ def _term_counts(posts: DataFrame, anchor: str, labelled_terms, label: str) -> D
     """One scan: per (label, term), rows whose long text contains the anchor and the term.
 
     The anchor filter runs once; each term becomes a conditional count in a
-    single global aggregate, which ``stack`` turns into one row per term, so
+    single global aggregate, which becomes one row per term, so
     every term gets a row even when it counts 0.
     """
     low = F.lower(F.col("extended_tweet.full_text"))
@@ -88,8 +88,8 @@ def _term_counts(posts: DataFrame, anchor: str, labelled_terms, label: str) -> D
     aggs = [F.count(F.when(low.contains(term.lower()), 1)).alias(f"c{i}")
             for i, (_, term) in enumerate(labelled_terms)]
     wide = hits.agg(*aggs)
-    pairs = ", ".join(f"'{name}', c{i}" for i, (name, _) in enumerate(labelled_terms))
-    return wide.selectExpr(f"stack({len(labelled_terms)}, {pairs}) as ({label}, n)")
+    rows = F.array(*[F.struct(F.lit(name).alias(label), F.col(f"c{i}").alias("n")) for i, (name, _) in enumerate(labelled_terms)])
+    return wide.select(F.inline(rows))
 
 
 def keyword_comention_counts(posts: DataFrame, anchor: str = ANCHOR,

@@ -1,5 +1,7 @@
 """Trending hashtags and profile locations mapped to countries."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from plover.sources import tables
 
 
 def trending_hashtags(posts: DataFrame, window_minutes: int = 60, baseline_hours: int = 24,
-                      min_count: int = 5, ratio: float = 3.0) -> DataFrame:
+                      min_count: int = 5, ratio: float = 3.0, min_history_hours: int = 6) -> DataFrame:
     """Hashtags whose use in a time window jumps well above their own recent level.
 
     Per lower-cased tag and window of event time, ``n`` counts distinct posts
     using it.  The baseline is the tag's average per window over the
-    preceding ``baseline_hours`` (windows without the tag count as zero).  A
+    preceding ``baseline_hours``, or over the hours since the first post if
+    those are fewer (windows without the tag count as zero).  Nothing trends in
+    the first ``min_history_hours``, when there is no level to rise above.  A
     window trends when ``n >= min_count`` and ``n >= ratio * (baseline + 1)``;
     ``score`` is the Poisson z-score ``(n - baseline) / sqrt(baseline + 1)``.
     The baseline window runs per tag over its windows with posts, which is
@@ -30,56 +34,65 @@ def trending_hashtags(posts: DataFrame, window_minutes: int = 60, baseline_hours
             .where(F.col("hashtag").isNotNull()))
     counts = uses.groupBy("hashtag", "w").agg(F.count(F.lit(1)).alias("n"))
     span = baseline_hours * 3_600_000
-    per_window = span / win_ms
+    start = counts.agg(F.min("w")).first()[0]
+    observed = F.least(F.lit(span), F.col("w") - F.lit(start)) / F.lit(win_ms)
     prior = (Window.partitionBy("hashtag").orderBy("w").rangeBetween(-span, -win_ms))
-    scored = counts.withColumn("baseline", F.coalesce(F.sum("n").over(prior), F.lit(0)) / F.lit(per_window))
+    scored = counts.withColumn("earlier", F.coalesce(F.sum("n").over(prior), F.lit(0))) \
+        .where(F.col("w") - F.lit(start) >= min_history_hours * 3_600_000).withColumn("baseline", F.col("earlier") / observed)
     score = (F.col("n") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1)
     return (scored.where((F.col("n") >= min_count) & (F.col("n") >= F.lit(ratio) * (F.col("baseline") + 1)))
             .select(F.timestamp_millis("w").alias("window_start"), "hashtag", "n",
                     F.round("baseline", 3).alias("baseline"), score.alias("score")))
 
 
-def location_aliases(places: DataFrame, terms: DataFrame) -> DataFrame:
-    """Lower-cased names that stand for a country: place names, country names and
-    codes from the place table, and tracked country terms."""
-    def low(c):
-        return F.lower(F.trim(c))
-
-    parts = [
-        places.select(low(F.col("name")).alias("alias"), "country_code"),
-        places.select(low(F.col("country")).alias("alias"), "country_code"),
-        places.select(low(F.col("country_code")).alias("alias"), "country_code"),
-        terms.where(F.col("country_code").isNotNull()).select(low(F.col("term")).alias("alias"), "country_code"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    # An alias naming places in different countries is ambiguous and dropped.
-    agg = out.where(F.col("alias") != "").groupBy("alias").agg(
-        F.min("country_code").alias("country_code"), F.countDistinct("country_code").alias("_k"))
-    return agg.where(F.col("_k") == 1).select("alias", "country_code")
-
-
-def location_to_country(posts: DataFrame, accounts: DataFrame, places: DataFrame,
-                        terms: DataFrame) -> DataFrame:
+# Postal codes of the states of the USA; many are also country codes.
+US_STATES = ("AL AK AZ AR CA CO CT DE FL GA HI ID IL IN IA KS KY LA ME MD MA MI MN MS MO MT NE NV NH NJ NM NY NC ND OH OK OR "
+             "PA RI SC SD TN TX UT VT VA WA WV WI WY DC").split()
+
+
+def location_names(places: DataFrame, terms: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``alias, country_code, n_countries``: lower-cased names and codes, and how many countries each may stand for."""
+    states = aliases.sparkSession.createDataFrame([(s, "US") for s in US_STATES], "alias string, country_code string")
+    named = [places.select(F.col(c).alias("alias"), "country_code") for c in ("name", "country", "country_code")]
+    named += [terms.select(F.col("term").alias("alias"), "country_code"), aliases.select("alias", "country_code"), states]
+    every = reduce(DataFrame.unionByName, named).select(
+        F.lower(F.trim("alias")).alias("alias"), F.upper(F.trim("country_code")).alias("country_code"))
+    every = every.where((F.col("alias") != "") & (F.col("country_code") != "")).distinct()
+    return every.join(every.groupBy("alias").agg(F.count("*").alias("n_countries")), "alias")
+
+
+def location_countries(locations: DataFrame, names: DataFrame) -> DataFrame:
+    """``location, country_code`` for every distinct location text that names one country.
+
+    The whole text and its comma-separated parts are looked up.  The country that
+    most parts agree on wins, then one with a name that stands for it alone, then the
+    right-most.  A text whose names all stand for several countries equally well, such
+    as a state code that is also a country code, names none.
+    """
+    whole = F.lower(F.trim("location"))
+    parts = F.array_distinct(F.concat(F.array(whole), F.transform(F.split(whole, ","), lambda x: F.trim(x))))
+    found = (locations.select("location").distinct().select("location", F.posexplode(parts).alias("pos", "alias"))
+             .join(broadcast_if_small(names), "alias").groupBy("location", "country_code")
+             .agg(F.count("*").alias("n"), F.max((F.col("n_countries") == 1).cast("int")).alias("sure"), F.max("pos").alias("pos")))
+    ranked = found.groupBy("location").agg(F.sort_array(F.collect_list(F.struct("n", "sure", "pos", "country_code")), False).alias("r"))
+    first, second = F.get("r", F.lit(0)), F.get("r", F.lit(1))
+    clear = (first["sure"] == 1) | second.isNull() | (first["n"] > second["n"])
+    return ranked.where(clear).select("location", first["country_code"].alias("country_code"))
+
+
+def location_to_country(posts: DataFrame, accounts: DataFrame, places: DataFrame, terms: DataFrame,
+                        aliases: DataFrame) -> DataFrame:
     """Distinct posts per country of their author's profile location.
 
     The location is the author's most recent profile lookup, else the one on
-    the post.  It is split on commas; the right-most part (or the whole
-    text) that names a known place, country or country term decides the
-    country.  Unmatched locations count under a null country.
+    the post.  Locations that name no country count under a null country.
     """
     dp = latest_delivery(posts, {"user_id": "user.id", "loc": "user.location"})
     latest = accounts.groupBy("user_id").agg(F.max(F.struct("observed_at", "location")).alias("_p"))
-    located = (dp.join(latest, "user_id", "left")
-               .select("id", F.coalesce(F.col("_p.location"), F.col("loc")).alias("location")))
-    parts = F.transform(F.split(F.lower(F.col("location")), ","), lambda x: F.trim(x))
-    cand = located.select("id", F.posexplode(F.concat(F.array(F.lower(F.trim("location"))), parts))
-                          .alias("pos", "alias"))
-    aliases = broadcast_if_small(location_aliases(places, terms))
-    hits = cand.join(aliases, "alias").groupBy("id").agg(F.max(F.struct("pos", "country_code")).alias("_m"))
-    mapped = located.join(hits, "id", "left").select("id", F.col("_m.country_code").alias("country_code"))
-    return mapped.groupBy("country_code").agg(F.count(F.lit(1)).alias("n_posts"))
+    located = (dp.join(latest, "user_id", "left").groupBy(F.coalesce(F.col("_p.location"), F.col("loc")).alias("location"))
+               .agg(F.count("*").alias("n")))
+    mapped = location_countries(located, location_names(places, terms, aliases))
+    return located.join(mapped, "location", "left").groupBy("country_code").agg(F.sum("n").alias("n_posts"))
 
 
 def trending_hashtags_from(spark, folder):
@@ -88,7 +101,8 @@ def trending_hashtags_from(spark, folder):
 
 def location_to_country_from(spark, folder):
     return location_to_country(tables.stream_posts(spark, folder), tables.accounts(spark, folder),
-                               tables.places(spark, folder), tables.track_terms(spark, folder))
+                               tables.places(spark, folder), tables.track_terms(spark, folder),
+                               tables.read_table(spark, folder, "location_aliases"))
 
 
 TRENDING_HASHTAGS_SQL = f"""
@@ -98,32 +112,10 @@ u AS (SELECT DISTINCT id, ms - ms % 3600000 AS w, lower(t) AS hashtag FROM (
       WHERE ms IS NOT NULL AND t IS NOT NULL),
 c AS (SELECT hashtag, w, count(*) AS n FROM u GROUP BY 1, 2),
 s AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY hashtag ORDER BY w
-                    RANGE BETWEEN 86400000 PRECEDING AND 3600000 PRECEDING), 0) / 24.0 AS baseline FROM c)
+                    RANGE BETWEEN 86400000 PRECEDING AND 3600000 PRECEDING), 0)
+                / nullif(least(24.0, (w - (SELECT min(w) FROM c)) / 3600000.0), 0) AS baseline,
+             w - (SELECT min(w) FROM c) AS age FROM c)
 SELECT epoch_ms(w) AS window_start, hashtag, n, round(baseline, 3) AS baseline,
        (n - baseline) / sqrt(baseline + 1) AS score
-FROM s WHERE n >= 5 AND n >= 3 * (baseline + 1)
-"""
-
-
-LOCATION_TO_COUNTRY_SQL = f"""
-WITH {DISTINCT_POSTS_CTE},
-latest AS (SELECT user_id, "location" FROM accounts
-           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY observed_at DESC) = 1),
-located AS (SELECT dp.id, CASE WHEN latest.user_id IS NOT NULL THEN latest."location"
-                               ELSE dp."user"."location" END AS loc
-            FROM dp LEFT JOIN latest ON latest.user_id = dp."user".id),
-al AS (SELECT alias, min(country_code) AS country_code FROM (
-         SELECT lower(trim("name")) AS alias, country_code FROM places
-         UNION ALL SELECT lower(trim(country)), country_code FROM places
-         UNION ALL SELECT lower(trim(country_code)), country_code FROM places
-         UNION ALL SELECT lower(trim(term)), country_code FROM track_terms WHERE country_code IS NOT NULL)
-       WHERE alias <> '' GROUP BY alias HAVING count(DISTINCT country_code) = 1),
-cand AS (SELECT id, 0 AS pos, lower(trim(loc)) AS alias FROM located
-         UNION ALL
-         SELECT id, p.i AS pos, trim(p.part) AS alias FROM located,
-           LATERAL (SELECT unnest(string_split(lower(loc), ',')) AS part,
-                           generate_subscripts(string_split(lower(loc), ','), 1) AS i) p),
-hit AS (SELECT cand.id, arg_max(al.country_code, cand.pos) AS country_code
-        FROM cand JOIN al USING (alias) GROUP BY cand.id)
-SELECT hit.country_code, count(*) AS n_posts FROM located LEFT JOIN hit USING (id) GROUP BY 1
+FROM s WHERE age >= 21600000 AND n >= 5 AND n >= 3 * (baseline + 1)
 """

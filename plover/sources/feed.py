@@ -10,9 +10,10 @@ boolean).  The scan keeps every non-blank line:
   line's other values stay (Spark's permissive parser with partial results);
 * unknown fields are ignored.
 
-Validity is decided by Spark itself: the line wrapped in ``[ ]`` must parse as
-a one-element JSON array (this rejects trailing commas, cut-short text and
-stray text after the object), and that element must be an object.
+Validity is decided by Spark itself: the line must parse as the only element of
+a JSON array and as the only value of a JSON object (which together reject
+trailing commas, cut-short text and stray text after the object), and it must
+be an object.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,29 @@ from plover.schema import RECORD_SCHEMA
 _BOM = "﻿"
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _open(kind: T.DataType) -> T.DataType:
+    """The type with every string as a variant, which remembers what the JSON value was."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _open(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_open(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _strings_only(value: Column, kind: T.DataType) -> Column:
+    """Turn the variants back into strings; numbers, booleans and objects in their place become null."""
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_strings_only(value[f.name], f.dataType).alias(f.name) for f in kind]))
+    if isinstance(kind, T.ArrayType) and _open(kind) != kind:
+        return F.transform(value, lambda x: _strings_only(x, kind.elementType))
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return value
+
+
 def _clean(line: Column) -> Column:
     """The line without one leading byte-order mark."""
     return F.when(line.startswith(_BOM), line.substr(F.lit(2), F.length(line))).otherwise(line)
@@ -36,23 +60,15 @@ def is_blank(line: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object (surrounding white space allowed)."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()))
-    return (F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
+    named = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), T.MapType(T.StringType(), T.StringType()), _STRICT)
+    return (F.coalesce((F.size(wrapped) == 1) & (F.size(named) == 1), F.lit(False))
             & F.json_object_keys(text).isNotNull())
 
 
-def read_posts(spark, path: str, infer: bool = False) -> DataFrame:
-    """Read JSON-lines files of stream records from ``path``.
-
-    By default the declared record schema is used (no inference pass, stable
-    nested types); a damaged line gives a record with every field null.  With
-    ``infer`` the reader infers the nested schema from the files in one
-    distributed pass instead.
-    """
-    reader = spark.read.option("mode", "PERMISSIVE")
-    if infer:
-        return reader.json(path)
-    return reader.schema(RECORD_SCHEMA).json(path)
+def read_posts(spark, path: str) -> DataFrame:
+    """Records of a folder of JSON-lines files, nested folders too, by the declared schema."""
+    return feed_records(spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line"))
 
 
 def parse_feed(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
@@ -62,7 +78,7 @@ def parse_feed(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFr
     """
     body = lines.where(~is_blank(F.col("line"))).withColumn("_text", _clean(F.col("line")))
     ok = is_json_object(F.col("_text"))
-    rec = F.from_json(F.col("_text"), schema, {"mode": "PERMISSIVE"})
+    rec = _strings_only(F.from_json(F.col("_text"), _open(schema), _STRICT | {"mode": "PERMISSIVE"}), schema)
     return body.select(
         "line_id", "file_name", "line_no",
         ok.alias("parsed"),
@@ -76,7 +92,8 @@ def feed_records(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> Data
     A damaged line gives a record with every field null, as the permissive
     JSON reader does.
     """
-    parsed = parse_feed(lines, schema)
+    numbered = lines.select("line", *[F.lit(None).alias(c) for c in ("line_id", "file_name", "line_no")])
+    parsed = parse_feed(numbered, schema)
     return parsed.select(*[F.col("record")[f.name].alias(f.name) for f in schema.fields])
 
 

@@ -1,7 +1,6 @@
 """Streaming ingest, post state, hashtag ranking and windowed hashtag counts."""
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plover.functions.records import event_time, full_text
 from plover.operators.state import PostStateTable
+from plover.operators.store import VersionedTable
 from plover.schema import STREAM_SCHEMA
 
 LANDED_POSTS = ("id", "received_at", "event_time", "user_id", "lang", "full_text", "hashtags",
@@ -70,47 +70,29 @@ def start_post_state(records: DataFrame, table: PostStateTable, checkpoint_dir:
     """Upsert every batch into the post-state table (latest delivery wins, deletion
     notices remove posts, also for posts that arrive after their notice)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         table.merge(batch)
+        batch.unpersist()
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, once, interval).start()
 
 
 class KeyedTable:
-    """Rows keyed by some columns, stored partitioned by ``part_of(row)``.
+    """Rows keyed by some columns; an upsert replaces rows by key in the parts it touches.
 
-    An upsert replaces rows by key, touching only the partitions that hold the
-    batch's keys: those partitions are read, merged with the batch, staged and
-    swapped in with a dynamic partition overwrite.  Replaying a batch gives
-    the same partitions, so a restart never doubles anything.
+    Replaying a batch gives the same table, so a restart never doubles anything.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, part_of):
-        self.spark, self.path, self.keys, self.schema = spark, path, keys, schema
-        self.part_of = part_of
-        self._data = os.path.join(path, "data")
-
-    def _all(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._data)
-        except Exception:
-            return self.spark.createDataFrame([], self.schema + ", part int")
+        self._keys = keys
+        self._table = VersionedTable(spark, path, schema, part_of)
 
     def read(self) -> DataFrame:
-        return self._all().drop("part")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        new = rows.withColumn("part", self.part_of())
-        # One value per touched partition: bounded by the partition count.
-        parts = [r.part for r in new.select("part").distinct().collect()]
-        if not parts:
-            return
-        old = self._all().where(F.col("part").isin(parts))
-        merged = old.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
-        staged = os.path.join(self.path, "_staging", f"batch-{batch_id}-{uuid.uuid4().hex}")
-        merged.write.partitionBy("part").parquet(staged)
-        (self.spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self._data))
+        return self._table.read()
+
+    def upsert(self, rows: DataFrame) -> None:
+        self._table.update(rows, lambda old, new: old.join(new.select(*self._keys), self._keys, "left_anti").unionByName(new))
 
 
 def hashtag_ranking_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
@@ -137,7 +119,7 @@ def start_hashtag_ranking(records: DataFrame, table: KeyedTable, checkpoint_dir:
                           once: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Keep the hashtag ranking table current: each batch upserts the tags it changed."""
     writer = (hashtag_counts_stream(records).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: table.upsert(df, bid))
+              .foreachBatch(lambda df, bid: table.upsert(df))
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, once, interval).start()
 
@@ -160,7 +142,7 @@ def start_windowed_hashtags(records: DataFrame, table: KeyedTable, checkpoint_di
     """Upsert windowed counts as they change; a window stops changing once the
     watermark passes its end, and late records never reopen it."""
     writer = (windowed_hashtag_counts_stream(records, delay).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: table.upsert(df, bid))
+              .foreachBatch(lambda df, bid: table.upsert(df))
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, once, interval).start()
 

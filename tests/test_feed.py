@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from plover.plans import feed as feed_jobs
-from plover.plans.report import ANALYSES, run_report
+from plover.plans.report import ANALYSES, report_from_files, run_report
 from plover.sources.feed import feed_records, json_scan_inferred
 
 
@@ -53,7 +53,8 @@ def _odd_lines(spark):
            '﻿{"id":4,"created_at":"Tue Jan 02 09:05:07 +0000 2024"}',
            '{"id":5} trailing', '{"id":6}{"id":7}', '[1,2]', 'null',
            '{"id":8,"entities":{"hashtags":[{"text":"a"},{"text":null},{}]},"extra":[1,{"b":2}]}',
-           '{"delete":{"status":{"id":99,"user_id":3},"timestamp_ms":"1"}}', '{"id": 9.5}']
+           '{"delete":{"status":{"id":99,"user_id":3},"timestamp_ms":"1"}}', '{"id": 9.5}',
+           '{"id":1}]', '{"id":1}],[garbage', "{'id':1}", '{"lang":5}', '{"lang":true,"created_at":{"a":1}}']
     return spark.createDataFrame([(i, "f.jsonl", i + 1, l) for i, l in enumerate(raw)],
                                  "line_id bigint, file_name string, line_no bigint, line string")
 
@@ -110,3 +111,14 @@ def test_report_counts_match_analyses(spark, sf01, tmp_path):
     run_report(feed_records(lines.limit(10)), str(tmp_path / "r"))
     assert len(spark.read.text(str(tmp_path / "r" / "hashtag_frequency")).collect()) <= 10
 
+
+
+def test_report_reads_a_folder_of_files(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    for i in range(2):
+        lines.where(F.col("line_id") % 2 == i).select("line").write.text(str(tmp_path / "files" / f"hour={i}"))
+    stored = {r.analysis: r.n_rows for r in run_report(feed_records(lines), str(tmp_path / "a")).collect()}
+    rows = report_from_files(spark, str(tmp_path / "files"), str(tmp_path / "b")).collect()
+    assert {r.analysis: r.n_rows for r in rows} == stored
+    saved = [json.loads(r.value)["n"] for r in spark.read.text(str(tmp_path / "b" / "hashtag_frequency")).collect()]
+    assert next(r.total for r in rows if r.analysis == "hashtag_frequency") == sum(saved)

@@ -67,3 +67,11 @@ def test_empty_input(spark, sf01):
     assert sa.tagged_post_count(posts).first().n == 0
     assert sorted(r.term for r in sa.keyword_comention_counts(posts).collect()) == ["china", "covid19", "usa"]
     assert sa.hashtag_share(posts).count() == 0
+
+
+def test_terms_with_quotes_are_counted(spark):
+    # Made-up posts.
+    texts = [("coronavirus in c\u00f4te d'ivoire",), ("Coronavirus \"here\"",)]
+    posts = spark.createDataFrame(texts, "t string").select(F.struct(F.col("t").alias("full_text")).alias("extended_tweet"))
+    got = sa.keyword_comention_counts(posts, "coronavirus", ["c\u00f4te d'ivoire", "\"here\""]).collect()
+    assert [tuple(r) for r in got] == [("c\u00f4te d'ivoire", 1), ("\"here\"", 1)]

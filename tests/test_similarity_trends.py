@@ -55,9 +55,14 @@ def test_trending_matches_sql(spark, sf01, odd):
         assert_same_rows(trends.trending_hashtags_from(spark, folder), duck(folder), trends.TRENDING_HASHTAGS_SQL)
 
 
-def test_location_to_country_matches_sql(spark, sf01):
-    # The odd-rows copy repeats deliveries with a nulled location; which copy
-    # counts there is a tie the rule leaves open, so the check runs on sf0.01.
-    from tests.conftest import assert_same_rows, duck
-
-    assert_same_rows(trends.location_to_country_from(spark, sf01), duck(sf01), trends.LOCATION_TO_COUNTRY_SQL)
+def test_locations_with_ambiguous_codes(spark):
+    places = spark.createDataFrame([("Berlin", "Germany", "DE"), ("Toronto", "Canada", "CA"), ("Bogota", "Colombia", "CO")],
+                                   "name string, country string, country_code string")
+    terms = spark.createDataFrame([(" usa ", "US")], "term string, country_code string")
+    aliases = spark.createDataFrame([("Los Angeles", "US"), ("Boulder", "US"), ("Deutschland", "DE")],
+                                    "alias string, country_code string")
+    expected = {"Los Angeles, CA": "US", "Toronto, CA": "CA", "Boulder, CO": "US", "Dover, DE": None, "Berlin, DE": "DE",
+                "Austin, TX": "US", "CA": None, "deutschland": "DE", "Paris? USA": None, "Somewhere, USA": "US", "": None, None: None}
+    rows = spark.createDataFrame([(x,) for x in expected], "location string")
+    got = trends.location_countries(rows, trends.location_names(places, terms, aliases)).collect()
+    assert {r.location: r.country_code for r in got} == {k: v for k, v in expected.items() if v}
