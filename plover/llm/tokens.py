@@ -14,7 +14,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-_HELD = 600_000  # entries per table, about 120 MB; later ones are worked out anew each time
+_HELD = 400_000  # entries per table, about 80 MB; later ones are worked out anew each time
 
 
 def tokenizer_path(name: str) -> str:
