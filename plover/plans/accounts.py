@@ -134,8 +134,10 @@ def posts_with_author_profile_asof(posts: DataFrame, lookups: DataFrame) -> Data
     line = lk.unionByName(ps)
     carried = running_max(line, "user_id", "_t", ["_kind", "id"], F.col("_p"), "_asof",
                           chunk_ms=_HOUR_US)
-    matched = carried.where(F.col("_kind") == 1).select("id", "_asof")
-    out = dp.join(matched, "id", "left")
+    matched = carried.where(F.col("_kind") == 1).select("id", "user_id", "_asof")
+    # Posts without an author or a time have no place on the time line.
+    apart = dp.where(F.col("user_id").isNull() | F.col("ms").isNull()).select("id", "user_id")
+    out = matched.unionByName(apart, allowMissingColumns=True)
     return out.select("id", "user_id", F.col("_asof.observed_at").alias("observed_at"),
                       F.col("_asof.verified").alias("verified"), F.col("_asof.location").alias("location"),
                       F.col("_asof.followers_count").alias("followers_count"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.records import epoch_ms, full_text, hour_of_epoch_ms, millis_to_timestamp
 from plover.operators.dedup import latest_delivery
-from plover.operators.sequence import previous_in_order, running_max
+from plover.operators.sequence import HOUR_MS
 from plover.plans.posts import DISTINCT_POSTS_CTE
 from plover.sources import tables
 
@@ -105,24 +105,30 @@ def author_activity(posts: DataFrame) -> DataFrame:
                     F.coalesce("n_tags", F.lit(0)).cast("bigint").alias("n_tags")))
 
 
-def author_sessions(posts: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def author_sessions(posts: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Split each author's distinct posts into sessions broken by more than ``gap_ms``.
 
-    The previous post and the current session start are found with the
-    chunked sequence operators, so an author with a huge share of the posts is
-    still spread over many tasks.
+    Posts are first gathered into the sessions of each author and chunk of
+    time, so an author with a huge share of the posts is spread over many tasks.
+    Those few pieces per chunk are then joined up along the author's time line.
     """
     dp = latest_delivery(posts, {"user_id": "user.id", "ms": epoch_ms()})
     dp = dp.where(F.col("user_id").isNotNull() & F.col("ms").isNotNull())
-    with_prev = previous_in_order(dp, "user_id", "ms", ["id"], F.col("ms"), "prev_ms")
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("prev_ms").isNull() | (F.col("ms") - F.col("prev_ms") > gap_ms),
-                         F.col("ms")))
-    sess = running_max(starts, "user_id", "ms", ["id"], F.col("_start"), "session_ms")
-    return (sess.groupBy("user_id", "session_ms")
-            .agg(F.min("ms").alias("_a"), F.max("ms").alias("_b"), F.count(F.lit(1)).alias("n_posts"))
-            .select("user_id", millis_to_timestamp(F.col("_a")).alias("session_start"),
-                    millis_to_timestamp(F.col("_b")).alias("session_end"), "n_posts"))
+    rows = dp.select("user_id", F.floor(F.col("ms") / chunk_ms).alias("_chunk"), F.col("ms").alias("a"),
+                     F.col("ms").alias("b"), F.lit(1).alias("n"))
+    pieces = _joined_up(rows, ["user_id", "_chunk"], gap_ms)
+    return _joined_up(pieces, ["user_id"], gap_ms).select(
+        "user_id", millis_to_timestamp(F.col("a")).alias("session_start"),
+        millis_to_timestamp(F.col("b")).alias("session_end"), F.col("n").alias("n_posts"))
+
+
+def _joined_up(spans: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    """Join each key's disjoint spans ``a`` to ``b`` of ``n`` posts where at most ``gap_ms`` lie between."""
+    line = Window.partitionBy(*keys).orderBy("a", "b")
+    opens = F.coalesce((F.col("a") - F.lag("b").over(line) > gap_ms).cast("int"), F.lit(0))
+    numbered = spans.withColumn("_opens", opens).withColumn(
+        "_session", F.sum("_opens").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_session").agg(F.min("a").alias("a"), F.max("b").alias("b"), F.sum("n").alias("n"))
 
 
 def verified_author_ranking(posts: DataFrame) -> DataFrame:

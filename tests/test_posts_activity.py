@@ -39,19 +39,9 @@ def test_matches_sql(spark, request, which, fn, sql):
 
 def test_sessions_small_chunks_agree(spark, odd):
     """Cutting timelines into tiny chunks must not change the sessions."""
-    from plover.operators import sequence
-
     posts = spark.read.parquet(f"{odd}/stream_posts.parquet")
     big = {tuple(r) for r in act.author_sessions(posts).collect()}
-    old = sequence.HOUR_MS
-    try:
-        orig = sequence.running_max.__defaults__
-        sequence.running_max.__defaults__ = (True, 60_000)
-        sequence.previous_in_order.__defaults__ = (60_000,)
-        small = {tuple(r) for r in act.author_sessions(posts).collect()}
-    finally:
-        sequence.running_max.__defaults__ = orig
-        sequence.previous_in_order.__defaults__ = (old,)
+    small = {tuple(r) for r in act.author_sessions(posts, chunk_ms=60_000).collect()}
     assert big == small
 
 
