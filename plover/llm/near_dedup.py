@@ -9,6 +9,8 @@ similarity; 0.8 or more is a link, and linked texts form a class.
    most partners over all bands, which is the text that the others were copied
    from if it is there; every other text is paired with the hub only, so
    candidates grow with the number of texts and not with the size of a group.
+   Two texts that resemble each other but not the hub of any bucket they share
+   stay apart unless other links join them.
 3. Each candidate's similarity is computed from the two whole texts.
 4. Classes are the connected components of the verified links.
 
