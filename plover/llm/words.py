@@ -17,7 +17,7 @@ SHINGLE = 5  # words per shingle in near-copy comparisons
 _STEPS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
-def slices(texts: list[str], max_chars: int = 1 << 22):
+def slices(texts: list[str], max_chars: int = 1 << 18):
     """``(start, end)`` runs of at most ``max_chars`` characters (or one text), which bound memory."""
     start = total = 0
     for i, text in enumerate(texts):
