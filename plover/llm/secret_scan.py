@@ -196,8 +196,8 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> Field | None:
     return train(filled(rows.select("text").toPandas()["text"]))
 
 
-def secret_spans(field: Field | None):
-    """A column function from text to its secrets, ordered by start and kind."""
+def finder(field: Field | None):
+    """A function from text to its secrets, ordered by start and kind."""
     def scan(text: str):
         found = pattern_spans(text)
         if field:
@@ -205,16 +205,18 @@ def secret_spans(field: Field | None):
         found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
         return [dict(zip(("kind", "start", "end", "value"), s, strict=True)) for s in found]
 
-    @F.pandas_udf(SPANS)
-    def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([scan(t) for t in filled(texts)], dtype=object)
-
-    return spans
+    return scan
 
 
 def with_secrets(docs: DataFrame, field: Field | None) -> DataFrame:
     """All columns of ``docs`` plus ``secrets``: kind, start, end and where the secret value itself starts."""
-    return docs.withColumn("secrets", secret_spans(field)("text"))
+    scan = finder(field)
+
+    @F.pandas_udf(SPANS)
+    def spans(texts: pd.Series) -> pd.Series:
+        return pd.Series([scan(t) for t in filled(texts)], dtype=object)
+
+    return docs.withColumn("secrets", spans("text"))
 
 
 def mask(text: str, spans) -> str:
@@ -229,10 +231,11 @@ def mask(text: str, spans) -> str:
 
 def mask_secrets(docs: DataFrame, field: Field | None) -> DataFrame:
     """The documents with secret values replaced in ``text``; texts without secrets, nulls too, stay as they are."""
+    scan = finder(field)
+
+    # Found and masked in one function: two in a row would hold two Python workers for each task.
     @F.pandas_udf("string")
-    def masked(texts: pd.Series, secrets: pd.Series) -> pd.Series:
-        return pd.Series([mask(t, s) if len(s) else t for t, s in zip(texts.array, secrets.array, strict=True)], dtype=object)
+    def masked(texts: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None else mask(t, scan(t)) for t in texts.array], dtype=object)
 
-    found = docs.withColumn("_secrets", secret_spans(field)("text"))
-    text = F.when(F.size("_secrets") > 0, masked("text", "_secrets")).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    return docs.withColumn("text", masked("text"))
