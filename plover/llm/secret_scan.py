@@ -36,6 +36,7 @@ SPANS = "array<struct<kind:string,start:int,end:int,value:int>>"
 MASK = "[secret]"
 
 _RUN = re.compile(r"\S{10,}")
+_FREE = re.compile(rb"\0{10,}")
 _DIGIT = re.compile(r"[0-9]")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 _LETTERS = str.maketrans({**dict.fromkeys("ghijklmnopqrstuvwxyz", "x"), **dict.fromkeys("abcdef", "h"),
@@ -108,11 +109,12 @@ class Field:
         return tags[::-1]
 
     def spans(self, text: str, known: list[tuple[str, int, int, int]]) -> list[tuple[str, int, int, int]]:
-        """Secrets that overlap no known span."""
+        """Secrets that overlap no known span; of one that does, the parts of ten or more characters outside."""
         found, kind = [], _file_kind(text)
+        taken = bytearray(len(text))
+        for _, a, b, _ in known:
+            taken[a:b] = b"\1" * (b - a)
         for start, end in _runs(text):
-            if any(a < end and start < b for _, a, b, _ in known):
-                continue
             spans, rows = _features(text, start, end, kind)
             tags = self.tags(rows)
             for i, tag in enumerate(tags):
@@ -120,7 +122,9 @@ class Field:
                     j = i + 1
                     while j < len(tags) and tags[j] == INSIDE:
                         j += 1
-                    found.append(("model", spans[i][0], spans[j - 1][1], spans[i][0]))
+                    a, b = spans[i][0], spans[j - 1][1]
+                    free = [(a, b)] if not any(taken[a:b]) else [(a + m.start(), a + m.end()) for m in _FREE.finditer(taken[a:b])]
+                    found += [("model", x, y, x) for x, y in free]
         return found
 
 
