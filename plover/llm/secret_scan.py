@@ -8,9 +8,9 @@ shape, length and spread of characters, its neighbours, the words before and
 after and the kind of file, and tags tokens as begin, inside or outside of a
 secret with the Viterbi algorithm.  Text outside such runs is always outside.
 
-The field is trained on at most ``SAMPLE`` documents, where the patterns mark
-the secrets.  Without any secret in that sample it adds nothing.  Null texts
-count as empty; spans count characters (code points), ends exclusive.
+The field is trained on at most ``SAMPLE`` texts, where the patterns mark the
+secrets.  Up to half of them are drawn from all texts with a match, however rare
+those are.  Without any match it adds nothing.  Null texts count as empty; spans count characters (code points), ends exclusive.
 """
 
 import math
@@ -24,7 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plover.llm.near_dedup import text_id
 from plover.llm.words import filled
+from plover.session import cut_lineage
 
 SAMPLE = 4000
 KINDS = ("assign", "access", "hex", "model")  # in reporting order; the first three are patterns
@@ -193,10 +195,17 @@ def train(texts: list[str], steps: int = 80) -> Field | None:
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> Field | None:
-    """Train on at most ``sample`` documents, chosen by hash of their ids."""
-    order = (F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.select("doc_id").distinct().orderBy(*order).limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(*order, "text").limit(sample)
+    """Train on at most ``sample`` different texts, half with a pattern's match and half without, chosen by hash."""
+    @F.pandas_udf("boolean")
+    def matched(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(pattern_spans(t)) for t in filled(texts)], dtype=bool)
+
+    texts = docs.select(text_id().alias("text_id"), "text")
+    marked = cut_lineage(texts.select("text_id", matched("text").alias("matched")).distinct())
+    halves = [marked.where(F.col("matched") == m).orderBy("text_id").limit(n).select("text_id")
+              for m, n in ((True, sample // 2), (False, sample - sample // 2))]
+    chosen = F.broadcast(halves[0].unionByName(halves[1]))
+    rows = texts.join(chosen, "text_id").dropDuplicates(["text_id"]).orderBy("text_id")
     return train(filled(rows.select("text").toPandas()["text"]))
 
 
