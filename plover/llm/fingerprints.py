@@ -15,6 +15,7 @@ texts, the next document's text is the smallest of them.
 """
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from plover.llm.ordered import in_chunks
 from plover.session import cut_lineage
 
 BITS = 128
-RADIUS = 3
+RADIUS = 10  # most texts with one changed word are within it; unrelated texts are about 45 bits apart
 _LANES = 32
 _FIRST_ID = -(1 << 63)  # sorts null ids first
 _MASK = (1 << 32) + 1
@@ -83,21 +84,29 @@ def next_ids(ids: DataFrame) -> DataFrame:
 def find_near(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All fingerprints within ``radius`` differing bits of each query: ``qhi, qlo, hi, lo, n``.
 
-    The 128 bits are cut into four blocks.  With up to three differing bits one block is equal, so a table
-    per block finds every match, and the first equal block reports it.  ``fingerprints`` has distinct ``hi,
-    lo`` with ``n`` documents each, ``queries`` distinct ``qhi, qlo``.
+    The bits are cut into two blocks more than ``radius``, so at least two blocks of a match are equal.  A table
+    per pair of blocks finds every match, and its first two equal blocks report it.  ``fingerprints`` has distinct
+    ``hi, lo`` with ``n`` documents each, ``queries`` distinct ``qhi, qlo``.
     """
-    if not 0 <= radius <= 3:
-        raise ValueError("four blocks find distances of up to 3 bits")
+    if not 0 <= radius <= 14:
+        raise ValueError("the radius must be from 0 to 14 bits: beyond, two blocks have too few bits to search by")
+    halves = (radius + 3) // 2, (radius + 2) // 2
 
     def blocks(side):
-        return [F.shiftrightunsigned(side + "hi", 32), F.col(side + "hi").bitwiseAND((1 << 32) - 1),
-                F.shiftrightunsigned(side + "lo", 32), F.col(side + "lo").bitwiseAND((1 << 32) - 1)]
-
-    tables = fingerprints.select("hi", "lo", "n", F.posexplode(F.array(*blocks(""))).alias("block", "bits"))
-    wanted = queries.select("qhi", "qlo", F.posexplode(F.array(*blocks("q"))).alias("block", "bits"))
-    first = F.array_position(F.array(*[a == b for a, b in zip(blocks(""), blocks("q"), strict=True)]), True) - 1
-    return (tables.join(wanted, ["block", "bits"]).where((distance("", "q") <= radius) & (F.col("block") == first))
+        return [F.shiftrightunsigned(side + half, 64 * i // n).bitwiseAND((1 << (64 * (i + 1) // n - 64 * i // n)) - 1 if n > 1 else -1)
+                for half, n in zip(("hi", "lo"), halves, strict=True) for i in range(n)]
+
+    def keyed(side):
+        parts = blocks(side)
+        return F.explode(F.array(*[F.struct(F.lit(1 << i | 1 << j).alias("pair"), F.lit((2 << j) - 1).alias("upto"),
+                                            F.xxhash64(parts[i], parts[j]).alias("bits"))
+                                   for i, j in combinations(range(len(parts)), 2)])).alias("key")
+
+    tables = fingerprints.select("hi", "lo", "n", keyed("")).select("hi", "lo", "n", "key.pair", "key.bits")
+    wanted = queries.select("qhi", "qlo", keyed("q")).select("qhi", "qlo", "key.*")
+    equal = sum(F.when(a == b, 1 << i).otherwise(0) for i, (a, b) in enumerate(zip(blocks(""), blocks("q"), strict=True)))
+    return (tables.join(wanted, ["pair", "bits"])
+            .where((distance("", "q") <= radius) & (equal.bitwiseAND(F.col("upto")) == F.col("pair")))
             .select("qhi", "qlo", "hi", "lo", "n"))
 
 

@@ -96,7 +96,7 @@ def license_scan(spark, folder):
 def document_fingerprints(spark, folder):
     """Every document's fingerprint beside that of a half-edited copy and of the next document.
 
-    ``n_near`` counts the documents within three bits, itself included, for ids divisible by 100.
+    ``n_near`` counts the documents within ten bits, itself included, for ids divisible by 100.
     """
     made = cut_lineage(fingerprints.edited_fingerprints(read_table(spark, folder, "documents")))
     asked = F.col("doc_id") % 100 == 0
