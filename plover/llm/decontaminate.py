@@ -6,7 +6,8 @@ three quarters of an item's runs count as seeds, so everyday phrases lead
 nowhere while an item copied into many documents keeps its seeds.  The passage
 around a seed is aligned with the item by the Smith-Waterman algorithm over
 words (match 2, substitution or gap -1); its score is divided by that of an
-exact copy.  From 0.6 on the document is contaminated.
+exact copy.  From 0.6 on the document is contaminated.  So it is by an excerpt
+of about 50 or more nearly equal words, however small a share of its item.
 
 The items go to every task in blocks of at most ``BLOCK_CHARS`` characters (a
 longer item is a block's only overrun), so memory does not grow with the
@@ -26,6 +27,8 @@ from plover.session import cut_lineage
 SEED_WORDS = 4
 RARE_SHARE = 0.75
 SCORE = 0.6
+EXCERPT = 90  # alignment score of an excerpt: 50 equal words have 100, and three changed ones take 9
+EXCERPT_RUNS = 10  # equal four-word runs that lead to an alignment however common they are
 BLOCK_CHARS = 8_000_000
 _HIT = "doc_id string, text_id long, item int, start int, passage array<long>, seeds array<int>"
 _FOUND = "doc_id string, text_id long, item_id long, score double, first_word long, last_word long"
@@ -137,14 +140,16 @@ def _aligned(shared, seeds, threshold: float):
     def run(batches):
         items, seed = shared.value, seeds.value
         for batch in batches:
-            rare = [any((i, s) in seed for s in found) for i, found in zip(batch["item"], batch["seeds"], strict=True)]
+            # A part of an item that many documents quote has no rare runs, but many runs in one passage.
+            rare = [len(found) >= EXCERPT_RUNS or any((i, s) in seed for s in found) for i, found in zip(batch["item"], batch["seeds"], strict=True)]
             batch = batch[np.array(rare, bool)]
             words = [items.words[items.starts[i]:items.starts[i] + items.lengths[i]] for i in batch["item"]]
             score = align(words, list(batch["passage"]))
             out = pd.DataFrame({"doc_id": batch["doc_id"], "text_id": batch["text_id"],
                                 "item_id": items.ids[batch["item"]], "score": score, "first_word": batch["start"],
                                 "last_word": batch["start"] + batch["passage"].map(len).astype("int64") - 1})
-            yield out[score >= threshold]
+            whole = 2 * items.lengths[batch["item"]]
+            yield out[(score >= threshold) | (np.rint(score * whole) >= EXCERPT)]
     return run
 
 
