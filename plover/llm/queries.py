@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 
 from plover.llm import (
     decontaminate,
+    digest_index,
     fingerprints,
     licenses,
     near_dedup,
     packing,
     passages,
     secret_scan,
+    token_alignment,
     token_counts,
     toxicity,
     url_filter,
 )
 from plover.llm.tokens import tokenizer_path
-from plover.session import cut_lineage
+from plover.session import cut_lineage, new_folder
 from plover.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def packed_sequences(spark, folder):
@@ -109,3 +113,17 @@ def document_fingerprints(spark, folder):
 def repeated_passages(spark, folder):
     """Stretches of 50 or more words that documents share, and where each also stands."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def exact_duplicates(spark, folder):
+    """Every document with the one that stays of those with the same text, through a new index of digests."""
+    return digest_index.DigestIndex(spark, new_folder(spark, "digests")).add(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark, folder):
+    """Every document's tokens by two tokenizers, grouped where both end, with the corpus-wide counts of their pairs."""
+    aligned = token_alignment.align(read_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    stored = new_folder(spark, "aligned-tokens")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups, "links").write.parquet(stored)
+    return token_alignment.score_links(spark.read.parquet(stored))
