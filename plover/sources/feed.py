@@ -26,6 +26,7 @@ _BOM = "﻿"
 
 
 _STRICT = {"allowSingleQuotes": "false"}
+_CORRUPT = "_corrupt_record"
 
 
 def _open(kind: T.DataType) -> T.DataType:
@@ -66,9 +67,50 @@ def is_json_object(text: Column) -> Column:
             & F.json_object_keys(text).isNotNull())
 
 
-def read_posts(spark, path: str) -> DataFrame:
-    """Records of a folder of JSON-lines files, nested folders too, by the declared schema."""
-    return feed_records(spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line"))
+def infer_schema(spark, path: str) -> T.StructType:
+    """One nested schema for all JSON lines of the files under ``path``, found in a distributed pass over them."""
+    return spark.read.options(recursiveFileLookup="true", mode="PERMISSIVE", **_STRICT).json(path).schema
+
+
+def _as_declared(value: Column, found: T.DataType, declared: T.DataType) -> Column:
+    """``value`` of the type that inference found, in the declared type.
+
+    Numbers, booleans and text are cast, and what doesn't fit is null.  A record or list that inference took for text,
+    because some lines hold something else there, is read from that text.  Further fields of a record stay behind the declared ones.
+    """
+    if isinstance(declared, T.StructType) and isinstance(found, T.StructType):
+        known = {f.name: f.dataType for f in found}
+        fields = [_as_declared(value[f.name], known[f.name], f.dataType) if f.name in known else F.lit(None).cast(f.dataType)
+                  for f in declared]
+        names = declared.fieldNames()
+        more = [f.name for f in found if f.name not in names]
+        return F.when(value.isNotNull(), F.struct(*[c.alias(n) for c, n in zip(fields, names, strict=True)], *[value[n].alias(n) for n in more]))
+    if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
+        return F.transform(value, lambda x: _as_declared(x, found.elementType, declared.elementType))
+    if isinstance(declared, (T.StructType, T.ArrayType)):
+        return F.from_json(value, declared, _STRICT) if isinstance(found, T.StringType) else F.lit(None).cast(declared)
+    if isinstance(found, (T.StructType, T.ArrayType)):
+        return F.lit(None).cast(declared)
+    return value.try_cast(declared)
+
+
+def read_posts(spark, path: str, infer: bool = False) -> DataFrame:
+    """Records of a folder of JSON-lines files, nested folders too.
+
+    By default they have the declared fields.  With ``infer`` the schema comes from the files: the declared fields keep
+    their types, typed nulls where no line has them, fields that the schema doesn't declare follow, and
+    ``_corrupt_record`` holds the text of a line that is no JSON object.  This reads the files twice.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line")
+    if not infer:
+        return feed_records(lines)
+    found = infer_schema(spark, path)
+    if _CORRUPT not in found.fieldNames():
+        found = found.add(_CORRUPT, T.StringType())
+    declared = T.StructType([*RECORD_SCHEMA, T.StructField(_CORRUPT, T.StringType())])
+    record = F.from_json(_clean(F.col("line")), found, _STRICT | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return (lines.where(~is_blank(F.col("line"))).select(record.alias("found"))
+            .select(_as_declared(F.col("found"), found, declared).alias("record")).select("record.*"))
 
 
 def parse_feed(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
@@ -76,14 +118,12 @@ def parse_feed(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFr
 
     ``record`` has the declared ``schema``; it is null when ``parsed`` is false.
     """
-    body = lines.where(~is_blank(F.col("line"))).withColumn("_text", _clean(F.col("line")))
-    ok = is_json_object(F.col("_text"))
-    rec = _strings_only(F.from_json(F.col("_text"), _open(schema), _STRICT | {"mode": "PERMISSIVE"}), schema)
-    return body.select(
-        "line_id", "file_name", "line_no",
-        ok.alias("parsed"),
-        F.when(ok, rec).alias("record"),
-    )
+    place = ["line_id", "file_name", "line_no"]
+    text = _clean(F.col("line"))
+    # The parsed line is a column of its own, so that each line is parsed once and not once for every field.
+    opened = F.from_json(text, _open(schema), _STRICT | {"mode": "PERMISSIVE"})
+    parsed = lines.where(~is_blank(F.col("line"))).select(*place, is_json_object(text).alias("parsed"), opened.alias("opened"))
+    return parsed.select(*place, "parsed", F.when(F.col("parsed"), _strings_only(F.col("opened"), schema)).alias("record"))
 
 
 def feed_records(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:

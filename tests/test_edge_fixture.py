@@ -84,3 +84,27 @@ def test_read_posts_from_files(spark, tmp_path):
         ("coronavirus", 4), ("health", 2), ("COVID19", 1), ("Coronavirus", 1), ("coronavírus", 1), ("covid19", 1)])
     inferred = read_posts(spark, str(path), infer=True)
     assert "entities" in inferred.columns and "_corrupt_record" in inferred.columns
+
+
+def test_the_analyses_run_on_inferred_files(spark, posts, tmp_path):
+    """Tagged places, points and notices are missing or mistyped in some files; the results stay those of the declared schema."""
+    from plover.plans.report import ANALYSES
+    from plover.schema import RECORD_SCHEMA
+    from plover.sources.feed import feed_records, read_posts
+
+    # Made-up lines: a place that is text in one line, a count that is text in another, and a field nobody declared.
+    odd = ['{"id":10,"place":"nowhere","retweet_count":"12","user":{"verified":"true","rank":3}}', '{"id":11,"retweet_count":4,"place":{"country_code":"IT"}}']
+    for name, lines in (("whole", LINES), ("few", LINES[3:4]), ("notices", LINES[7:8]), ("odd", LINES + odd)):
+        (tmp_path / name / "hour").mkdir(parents=True)
+        (tmp_path / name / "hour" / "feed.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+        inferred = read_posts(spark, str(tmp_path / name), infer=True)
+        assert [f.dataType.typeName() for f in inferred.select(*RECORD_SCHEMA.fieldNames()).schema] == [f.dataType.typeName() for f in RECORD_SCHEMA]
+        assert inferred.count() == len(lines)
+        if name != "odd":
+            declared = feed_records(spark.createDataFrame([(line,) for line in lines], "line string"))
+            for _, analysis, _ in ANALYSES:
+                assert rows(analysis(inferred)) == rows(analysis(declared))
+    kept = {r.id: (r.retweet_count, r.place and r.place.country_code, r.user and r.user.verified) for r in inferred.where("id > 9").collect()}
+    assert kept == {10: (12, None, True), 11: (4, "IT", None)}
+    assert {r.country_code: r.n for r in sa.posts_by_country(inferred).collect()} == {"US": 2, "": 1, "GB": 1, "IT": 1}
+    assert inferred.where("_corrupt_record is not null").count() == 1
