@@ -6,6 +6,7 @@ functions, so it stays inside whole-stage code generation.
 
 from plover.functions.records import (
     TOPIC_TAGS,
+    day_of_epoch_ms,
     epoch_ms,
     event_time,
     first_tag,
@@ -27,7 +28,7 @@ from plover.functions.geo import grid_cell, mercator_x, mercator_y
 from plover.functions.numeric import share_pct
 
 __all__ = [
-    "TOPIC_TAGS", "epoch_ms", "event_time", "first_tag", "full_text", "hashtag_texts",
+    "TOPIC_TAGS", "day_of_epoch_ms", "epoch_ms", "event_time", "first_tag", "full_text", "hashtag_texts",
     "hour_of_epoch_ms", "millis_to_timestamp", "record_kind", "contains_all", "lower_contains",
     "normalize_spacing", "source_client", "url_domain", "words", "grid_cell", "mercator_x",
     "mercator_y", "share_pct",

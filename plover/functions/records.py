@@ -44,6 +44,11 @@ def event_time(col: str | Column = "timestamp_ms") -> Column:
     return millis_to_timestamp(epoch_ms(col))
 
 
+def day_of_epoch_ms(ms: Column) -> Column:
+    """UTC date of an epoch-millisecond instant; null when it is out of range."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).try_cast("int"))
+
+
 def hour_of_epoch_ms(ms: Column) -> Column:
     """Start of the UTC hour holding an epoch-millisecond instant.
 

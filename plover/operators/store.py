@@ -3,40 +3,46 @@
 Rows are grouped in parts by a function of their key.  An update reads the
 parts that its rows fall in, writes their new state to a new version folder and
 then writes a log entry that names the folder of every part.  Readers follow the
-newest log entry, so an update that fails or crashes anywhere leaves the table
-as it was, and running it again completes it.
+newest log entry alone, so an update that fails or crashes anywhere leaves the table
+as it was, and running it again completes it.  Of two updates at the same time, the
+second to finish fails.
 
 Only a missing path counts as an empty table; any other read error stops the
 update.  An instance removes its own version folders once no part uses them, so
 use a DataFrame from ``read`` before the next update.
 """
 
+import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG = "part int, folder string, version bigint"
-
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, part: Callable[[], Column]):
         self.spark, self.path, self.schema, self._part = spark, path, schema, part
         self._made: set[str] = set()
 
+    def _at(self, name: str):
+        """A path below the table's, and its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _newest(self) -> tuple[int, dict[int, str]]:
-        """The newest version's number and each part's folder; there are only as many rows as parts."""
-        log = self.spark.read.schema(_LOG)
+        """The newest version's number and each part's folder; there are only as many entries as parts."""
+        log, files = self._at("log")
+        versions = [f.getPath().getName() for f in files.listStatus(log)] if files.exists(log) else []
+        newest = max((int(v) for v in versions if v.isdecimal()), default=0)
+        if not newest:
+            return 0, {}
+        java = self.spark._jvm.java.io
+        reader = java.BufferedReader(java.InputStreamReader(files.open(self._at(f"log/{newest}")[0]), "UTF-8"))
         try:
-            entries = log.parquet(f"{self.path}/log")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return 0, {}
-            raise
-        newest = entries.agg(F.max("version")).first()[0] or 0
-        return newest, {r.part: r.folder for r in entries.where(F.col("version") == newest).collect()}
+            return newest, {int(part): folder for part, folder in json.loads(reader.readLine()).items()}
+        finally:
+            reader.close()
 
     def _rows(self, folders: dict[int, str]) -> DataFrame:
         if not folders:
@@ -46,14 +52,21 @@ class VersionedTable:
         return (self.spark.read.schema(f"{self.schema}, folder string, part int").option("basePath", data)
                 .parquet(*[f"{data}/folder={f}/part={p}" for p, f in sorted(folders.items())]).select(*names))
 
-    def read(self) -> DataFrame:
-        return self._rows(self._newest()[1])
+    def _parts(self, rows: DataFrame) -> list[int]:
+        return [r.part for r in rows.select(self._part().alias("part")).distinct().collect()]
+
+    def read(self, beside: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the parts that the rows of ``beside`` fall in."""
+        folders = self._newest()[1]
+        if beside is None:
+            return self._rows(folders)
+        return self._rows({p: folders[p] for p in self._parts(beside) if p in folders})
 
     def update(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace every part that ``rows`` fall in by ``combine(stored rows of those parts, rows)``."""
         rows = rows.persist()
         try:
-            parts = [r.part for r in rows.select(self._part().alias("part")).distinct().collect()]
+            parts = self._parts(rows)
             if not parts:
                 return
             version, folders = self._newest()
@@ -70,11 +83,19 @@ class VersionedTable:
             rows.unpersist()
 
     def _commit(self, version: int, folders: dict[int, str]) -> None:
-        rows = [(p, f, version) for p, f in folders.items()]
-        self.spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        """Write the entry beside the log and move it in whole, unless that version is there already."""
+        written, files = self._at(f"entry-{uuid.uuid4().hex}")
+        out = files.create(written)
+        out.write(json.dumps(folders).encode())
+        out.close()
+        log, entry = self._at("log")[0], self._at(f"log/{version}")[0]
+        files.mkdirs(log)
+        if files.exists(entry) or not files.rename(written, entry):
+            files.delete(written, False)
+            raise RuntimeError(f"{self.path} was updated at the same time; run this update again")
 
     def _remove_unused(self, folders: dict[int, str]) -> None:
         for folder in self._made - set(folders.values()):
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/folder={folder}")
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            path, files = self._at(f"data/folder={folder}")
+            files.delete(path, True)
             self._made.discard(folder)

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.plans.saved_analyses import hashtag_frequency, posts_by_country
+from plover.plans.saved_analyses import country_mentions, hashtag_frequency, posts_by_country
 from plover.session import new_folder
 from plover.sources import tables
 from plover.sources.sinks import read_numbered_lines, write_result
@@ -15,6 +15,14 @@ LANGUAGE_COUNT_SQL_TEXT = """
 SELECT lang, count(*) AS n FROM {name} WHERE lang IS NOT NULL GROUP BY lang ORDER BY n DESC, lang
 """
 
+# Mentions of each country as they were once counted and typed in by hand.
+TYPED_COUNTRY_NUMBERS = (("india", "2"), ("italy", "80"), ("japan", "9"), ("usa", "13"), ("france", "6"), ("china", "76"))
+
+COUNTRY_NUMBERS_CHECK_SQL_TEXT = """
+SELECT country, number, coalesce(n, 0) AS n, coalesce(n, 0) - CAST(number AS BIGINT) AS difference
+FROM country_numbers LEFT JOIN {counts} USING (country)
+"""
+
 
 def register_posts(posts: DataFrame, name: str = "posts") -> None:
     """Register the stream records under ``name`` for SQL text."""
@@ -27,6 +35,17 @@ def sql_view(posts: DataFrame, name: str = "posts") -> DataFrame:
     return posts.sparkSession.sql(LANGUAGE_COUNT_SQL_TEXT.format(name=name))
 
 
+def register_country_numbers(spark: SparkSession) -> None:
+    """Name the typed numbers ``country_numbers`` (``country, number``, both text) for SQL text."""
+    tables.literal_table(spark, TYPED_COUNTRY_NUMBERS, "country string, number string").createOrReplaceTempView("country_numbers")
+
+
+def country_numbers_check(posts: DataFrame) -> DataFrame:
+    """The typed country numbers beside the counts that the posts give."""
+    register_country_numbers(posts.sparkSession)
+    return posts.sparkSession.sql(COUNTRY_NUMBERS_CHECK_SQL_TEXT, counts=country_mentions(posts))
+
+
 def write_result_roundtrip(posts: DataFrame, path: str) -> DataFrame:
     """Save the whole hashtag ranking as one ordered JSON-lines file and read it back.
 
@@ -54,6 +73,10 @@ def sql_view_from(spark: SparkSession, folder: str) -> DataFrame:
     return sql_view(tables.stream_posts(spark, folder))
 
 
+def country_numbers_check_from(spark: SparkSession, folder: str) -> DataFrame:
+    return country_numbers_check(tables.stream_posts(spark, folder))
+
+
 def write_result_roundtrip_from(spark: SparkSession, folder: str) -> DataFrame:
     return write_result_roundtrip(tables.stream_posts(spark, folder), new_folder(spark, "roundtrip"))
 

@@ -5,10 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plover.functions.records import epoch_ms
+from plover.functions.records import epoch_ms, full_text
+from plover.functions.text import words
 from plover.operators.dedup import latest_delivery
 from plover.operators.joins import broadcast_if_small
 from plover.plans.posts import DISTINCT_POSTS_CTE
+from plover.session import cut_lineage
 from plover.sources import tables
 
 
@@ -80,6 +82,14 @@ def location_countries(locations: DataFrame, names: DataFrame) -> DataFrame:
     return ranked.where(clear).select("location", first["country_code"].alias("country_code"))
 
 
+def author_locations(posts: DataFrame, accounts: DataFrame, columns: dict | None = None) -> DataFrame:
+    """Distinct posts with ``location``, their author's most recently looked-up one or else the post's, and ``columns``."""
+    dp = latest_delivery(posts, {"user_id": "user.id", "loc": "user.location"} | (columns or {}))
+    latest = accounts.groupBy("user_id").agg(F.max(F.struct("observed_at", "location")).alias("_p"))
+    return dp.join(latest, "user_id", "left").select(
+        F.coalesce(F.col("_p.location"), F.col("loc")).alias("location"), *(columns or {}))
+
+
 def location_to_country(posts: DataFrame, accounts: DataFrame, places: DataFrame, terms: DataFrame,
                         aliases: DataFrame) -> DataFrame:
     """Distinct posts per country of their author's profile location.
@@ -87,22 +97,46 @@ def location_to_country(posts: DataFrame, accounts: DataFrame, places: DataFrame
     The location is the author's most recent profile lookup, else the one on
     the post.  Locations that name no country count under a null country.
     """
-    dp = latest_delivery(posts, {"user_id": "user.id", "loc": "user.location"})
-    latest = accounts.groupBy("user_id").agg(F.max(F.struct("observed_at", "location")).alias("_p"))
-    located = (dp.join(latest, "user_id", "left").groupBy(F.coalesce(F.col("_p.location"), F.col("loc")).alias("location"))
-               .agg(F.count("*").alias("n")))
+    located = author_locations(posts, accounts).groupBy("location").agg(F.count("*").alias("n"))
     mapped = location_countries(located, location_names(places, terms, aliases))
     return located.join(mapped, "location", "left").groupBy("country_code").agg(F.sum("n").alias("n_posts"))
 
 
+def country_vocabulary(posts: DataFrame, accounts: DataFrame, places: DataFrame, terms: DataFrame,
+                       aliases: DataFrame) -> DataFrame:
+    """How much more often each word occurs in the posts of an author country than in all posts.
+
+    ``n_posts`` counts the country's posts with the word.  ``lift`` is the word's share of the country's posts divided
+    by its share of all posts; posts without a country count among all posts.
+    """
+    located = author_locations(posts, accounts, {"words": F.array_distinct(words(full_text()))})
+    mapped = location_countries(located, location_names(places, terms, aliases))
+    # Read twice, for the totals and for the words: only the country and the words travel on.
+    placed = cut_lineage(located.join(mapped, "location", "left").select("country_code", "words"))
+    totals = placed.groupBy("country_code").agg(F.count("*").alias("total"))
+    totals = totals.withColumn("all_posts", F.sum("total").over(Window.partitionBy()))  # one row per country
+    used = placed.select("country_code", F.explode("words").alias("word")).groupBy("country_code", "word").agg(F.count("*").alias("n_posts"))
+    everywhere = used.groupBy("word").agg(F.sum("n_posts").alias("n_word"))
+    lift = F.col("n_posts") / F.col("total") / (F.col("n_word") / F.col("all_posts"))
+    return (used.where("country_code is not null").join(everywhere, "word").join(totals, "country_code")
+            .select("country_code", "word", "n_posts", lift.alias("lift")))
+
+
 def trending_hashtags_from(spark, folder):
     return trending_hashtags(tables.stream_posts(spark, folder))
 
 
+def _location_tables(spark, folder):
+    return (tables.stream_posts(spark, folder), tables.accounts(spark, folder), tables.places(spark, folder),
+            tables.track_terms(spark, folder), tables.read_table(spark, folder, "location_aliases"))
+
+
 def location_to_country_from(spark, folder):
-    return location_to_country(tables.stream_posts(spark, folder), tables.accounts(spark, folder),
-                               tables.places(spark, folder), tables.track_terms(spark, folder),
-                               tables.read_table(spark, folder, "location_aliases"))
+    return location_to_country(*_location_tables(spark, folder))
+
+
+def country_vocabulary_from(spark, folder):
+    return country_vocabulary(*_location_tables(spark, folder))
 
 
 TRENDING_HASHTAGS_SQL = f"""
