@@ -97,7 +97,6 @@ class AccountHistoryTable:
         self._log = VersionedTable(spark, os.path.join(path, "log"), f"user_id bigint, observed_at timestamp, {tracked}", part)
         self._history = VersionedTable(
             spark, os.path.join(path, "history"), f"user_id bigint, valid_from timestamp, valid_to timestamp, {tracked}", part)
-        self._part = part
 
     def history(self) -> DataFrame:
         return self._history.read()
@@ -108,10 +107,7 @@ class AccountHistoryTable:
     def merge(self, lookups: DataFrame) -> None:
         new = lookups.select("user_id", "observed_at", *TRACKED)
         self._log.update(new, lambda old, rows: old.unionByName(rows).dropDuplicates(["user_id", "observed_at"]))
-        # At most one value per part.
-        parts = [r[0] for r in new.select(self._part()).distinct().collect()]
-        touched = self.log().where(self._part().isin(parts))
-        self._history.update(account_history(touched), lambda old, rows: rows)
+        self._history.update(account_history(self._log.read(beside=new)), lambda old, rows: rows)
 
 
 def posts_with_author_profile_asof(posts: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -109,7 +109,6 @@ figures AS (SELECT run_date, day, count(*) AS n_posts, count(DISTINCT user_id) A
             FROM latest ANTI JOIN gone USING (run_date, id) WHERE day IS NOT NULL GROUP BY ALL),
 every AS (SELECT run_date, day, coalesce(n_posts, 0) AS n_posts, coalesce(n_authors, 0) AS n_authors
           FROM runs CROSS JOIN (SELECT DISTINCT day FROM figures) LEFT JOIN figures USING (run_date, day))
-SELECT run_date, day, n_posts, n_authors FROM every
+SELECT run_date, day, n_posts, n_authors FROM every WINDOW days AS (PARTITION BY day ORDER BY run_date)
 QUALIFY (n_posts, n_authors) <> (coalesce(lag(n_posts) OVER days, 0), coalesce(lag(n_authors) OVER days, 0))
-WINDOW days AS (PARTITION BY day ORDER BY run_date)
 """

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.operators.dedup import latest_delivery
+from plover.plans.posts import DISTINCT_POSTS_CTE
 from plover.session import new_folder
 from plover.sources import tables
 
@@ -80,9 +81,8 @@ def flat_tables_from(spark: SparkSession, folder: str) -> DataFrame:
     return flat_tables(tables.stream_posts(spark, folder), new_folder(spark, "flat-tables"))
 
 
-FLAT_TABLES_SQL = """
-WITH dp AS (SELECT * FROM stream_posts WHERE id IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, retweet_count DESC NULLS LAST, favorite_count DESC NULLS LAST) = 1)
+FLAT_TABLES_SQL = f"""
+WITH {DISTINCT_POSTS_CTE}
 SELECT 'posts' AS table_name, count(*) AS n_rows, count(*) AS n_posts FROM dp
 UNION ALL SELECT 'hashtags', coalesce(sum(len(entities.hashtags)), 0)::BIGINT, count(*) FILTER (len(entities.hashtags) > 0) FROM dp
 UNION ALL SELECT 'mentions', coalesce(sum(len(entities.user_mentions)), 0)::BIGINT, count(*) FILTER (len(entities.user_mentions) > 0) FROM dp
