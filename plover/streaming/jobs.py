@@ -147,7 +147,6 @@ def start_windowed_hashtags(records: DataFrame, table: KeyedTable, checkpoint_di
     return _trigger(writer, once, interval).start()
 
 
-
 def start_final_windows(records: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "2 hours",
                         once: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Append each (hour, tag) count to Parquet files under ``out_dir`` exactly once,
@@ -158,6 +157,25 @@ def start_final_windows(records: DataFrame, out_dir: str, checkpoint_dir: str, d
     return _trigger(writer, once, interval).start()
 
 
+_WINDOWS = "window_start timestamp, tag string, n bigint"
+
+
+def close_windows(table: KeyedTable, out_dir: str, last_dir: str) -> None:
+    """When the stream has ended, write the windows that never became final to ``last_dir``, with their running counts.
+
+    If the stream goes on after all, close it again at its next end; until then ``final_windows`` prefers what it emitted.
+    """
+    running = table.read()
+    finals = running.sparkSession.read.schema(_WINDOWS).parquet(out_dir)
+    running.join(finals.select("window_start").distinct(), "window_start", "left_anti").write.mode("overwrite").parquet(last_dir)
+
+
+def final_windows(spark: SparkSession, out_dir: str, last_dir: str) -> DataFrame:
+    """Every final window once: those that the watermark closed, and those open at the end of the stream."""
+    finals, last = (spark.read.schema(_WINDOWS).parquet(d) for d in (out_dir, last_dir))
+    return finals.unionByName(last.join(finals.select("window_start").distinct(), "window_start", "left_anti"))
+
+
 # The landed post table in SQL: one row per post delivery of the stream.
 LANDED_POSTS_SQL = """
 SELECT id, received_at, epoch_ms(TRY_CAST(timestamp_ms AS BIGINT)) AS event_time, "user".id AS user_id,

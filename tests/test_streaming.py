@@ -97,3 +97,9 @@ def test_final_windows_emitted_once(spark, tmp_path):
     rows = spark.read.schema("window_start timestamp, tag string, n bigint").parquet(out).collect()
     # The made-up records span minutes, so no hour is final yet: nothing is emitted early.
     assert rows == []
+    table = jobs.windowed_counts_table(spark, str(tmp_path / "running"))
+    table.upsert(spark.createDataFrame([(T0, "a", 3), (T0, "b", 1)], "window_start timestamp, tag string, n bigint"))
+    last = str(tmp_path / "last")
+    for _ in range(2):  # closing again repeats nothing
+        jobs.close_windows(table, out, last)
+        assert sorted((r.tag, r.n) for r in jobs.final_windows(spark, out, last).collect()) == [("a", 3), ("b", 1)]
