@@ -64,8 +64,10 @@ class PostSearchIndex:
         whole = {p for of in wanted.values() for p in of if len(p) == PIECE}
         short = [F.col("piece").startswith(p) for of in wanted.values() for p in of if len(p) < PIECE]
         found = index.where(functools.reduce(operator.or_, short, F.col("piece").isin(*whole)))
-        begun = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(PIECE)), lambda n: F.left("piece", n)))
-        return (found.select("id", F.explode(begun).alias("part")).join(pieces, "part").groupBy("keyword", "n", "id")
+        asked = F.lit(sorted({p for of in wanted.values() for p in of})).cast("array<string>")
+        begun = F.array_intersect(F.transform(F.sequence(F.lit(0), F.lit(PIECE)), lambda n: F.left("piece", n)), asked)
+        # The caller's keywords are a list in memory, so their pieces can go to every task.
+        return (found.select("id", F.explode(begun).alias("part")).join(F.broadcast(pieces), "part").groupBy("keyword", "n", "id")
                 .agg(F.countDistinct("part").alias("held")).where("held = n").select("keyword", "id"))
 
     def search(self, keywords: Iterable[str]) -> DataFrame:
