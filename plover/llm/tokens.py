@@ -72,10 +72,14 @@ class Words:
 
 
 class TokenIds:
-    """Ids of whole texts as unsigned 32-bit numbers."""
+    """Ids of whole texts as unsigned 32-bit numbers, the same as the tokenizer file's own.
+
+    The name of a special token in a text becomes that token, so the few texts that hold one are encoded at once.
+    """
 
     def __init__(self, path: str):
-        self._tokenizer = load(path)
+        self._tokenizer = Tokenizer.from_file(path)
+        self._names = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         encode = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
         self._by_piece = not encode(" \n") and encode("a b\nc") == encode("a") + encode("b") + encode("c")
         split, tokenize = Words(self._tokenizer), self._tokenizer.model.tokenize
@@ -83,7 +87,7 @@ class TokenIds:
         self._pieces = Table(lambda piece: b"".join(map(words.__getitem__, split(piece))))
 
     def __call__(self, text: str) -> np.ndarray:
-        if self._by_piece:
+        if self._by_piece and not any(name in text for name in self._names):
             return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces(text))), np.uint32)
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
