@@ -1,9 +1,10 @@
 """Benchmark decontamination: find copies of test items, edited ones too, inside documents.
 
-Every document is searched for the items' runs of four words.  How many
-documents hold each run is counted over the whole corpus, and only the rarest
-three quarters of an item's runs count as seeds, so everyday phrases lead
-nowhere while an item copied into many documents keeps its seeds.  The passage
+A first pass counts how many documents hold each of the items' runs of four
+words.  Only the rarest three quarters of an item's runs count as seeds, so
+everyday phrases lead nowhere while an item copied into many documents keeps
+its seeds.  A second pass looks for the seeds, so a phrase that many documents
+and items share is never expanded into their pairs.  The passage
 around a seed is aligned with the item by the Smith-Waterman algorithm over
 words (match 2, substitution or gap -1); its score is divided by that of an
 exact copy.  From 0.6 on the document is contaminated.  So it is by an excerpt
@@ -28,9 +29,8 @@ SEED_WORDS = 4
 RARE_SHARE = 0.75
 SCORE = 0.6
 EXCERPT = 90  # alignment score of an excerpt: 50 equal words have 100, and three changed ones take 9
-EXCERPT_RUNS = 10  # equal four-word runs that lead to an alignment however common they are
+EXCERPT_RUNS = 10  # equal four-word runs, within EXCERPT words, that lead to an alignment however common they are
 BLOCK_CHARS = 8_000_000
-_HIT = "doc_id string, text_id long, item int, start int, passage array<long>, seeds array<int>"
 _FOUND = "doc_id string, text_id long, item_id long, score double, first_word long, last_word long"
 
 
@@ -53,15 +53,37 @@ class Items:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.runs >> np.uint64(42)] = True
 
-    def occurrences(self, hashes: np.ndarray):
-        """Where the runs occur in items: index into ``hashes``, item, offset in the item, run number."""
+    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are runs of items, and the number of each such run."""
+        if not len(self.runs):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         at = np.flatnonzero(self.maybe[hashes >> np.uint64(42)])
-        code = np.minimum(np.searchsorted(self.runs, hashes[at]), max(len(self.runs) - 1, 0))
+        code = np.minimum(np.searchsorted(self.runs, hashes[at]), len(self.runs) - 1)
         same = self.runs[code] == hashes[at]
-        at, code = at[same], code[same]
-        n = self.first[code + 1] - self.first[code]
-        rows = np.repeat(self.first[code] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.repeat(at, n), self.item[rows], self.offset[rows], np.repeat(code, n)
+        return at[same], code[same]
+
+    def choose_seeds(self, count: np.ndarray) -> None:
+        """Make seeds of each item's rarest runs; ``count`` has the documents with each run."""
+        self.seeds = np.flatnonzero(rarest(self.item, count[self.code])) if len(self.item) else np.zeros(0, np.int64)
+        self.first_seed = np.searchsorted(self.code[self.seeds], np.arange(len(self.runs) + 1))
+
+    def places(self, at: np.ndarray, code: np.ndarray):
+        """Where hits stand in items: hit, run number, item, offset in the item, and whether the run is a seed there.
+
+        Seeds are always looked up, other runs only where many hits stand close together.
+        """
+        close = np.zeros(len(at), bool)
+        for i in np.flatnonzero(at[EXCERPT_RUNS - 1:] - at[:max(0, len(at) - EXCERPT_RUNS + 1)] <= EXCERPT):
+            close[i:i + EXCERPT_RUNS] = True
+
+        def spread(first, hit):
+            n = first[code[hit] + 1] - first[code[hit]]
+            return np.repeat(hit, n), np.repeat(first[code[hit]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+        hit, row = spread(self.first_seed, np.arange(len(at)))
+        more, other = spread(self.first, np.flatnonzero(close))
+        rows, hits = np.concatenate([self.seeds[row], other]), np.concatenate([hit, more])
+        return at[hits], code[hits], self.item[rows], self.offset[rows], np.arange(len(rows)) < len(row)
 
 
 def rarest(item: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -73,35 +95,20 @@ def rarest(item: np.ndarray, count: np.ndarray) -> np.ndarray:
     return count <= limit[item]
 
 
-def _passages(shared):
+def _documents_per_run(shared):
     def run(batches):
         items = shared.value
+        count = np.zeros(len(items.runs), np.int64)
         for batch in batches:
             texts = filled(batch["text"])
             for a, b in slices(texts):
                 words, lengths = split_words(texts[a:b])
-                hashes = hash_words(words)
-                runs, counts = shingles(hashes, lengths, SEED_WORDS)
-                if not len(runs) or not len(items.runs):
-                    continue
-                at, item, offset, code = items.occurrences(runs)
-                if not len(at):
-                    continue
-                first_run, first_word = np.cumsum(counts) - counts, np.cumsum(lengths) - lengths
-                doc = np.searchsorted(first_run + counts, at, side="right")
-                begin = at - first_run[doc] - offset  # where the item would start in the document
-                order = np.lexsort((begin, item, doc))
-                doc, item, begin, code = doc[order], item[order], begin[order], code[order]
-                new = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(begin) > items.lengths[item[1:]])
-                cuts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(doc)]])
-                rows = []
-                for i, j in zip(cuts[:-1], cuts[1:], strict=True):
-                    d, size = doc[i], items.lengths[item[i]]
-                    lo = max(0, begin[i] - size // 4 - 4)
-                    hi = min(lengths[d], begin[j - 1] + size + size // 4 + 4)
-                    rows.append((batch["doc_id"].iloc[a + d], batch["text_id"].iloc[a + d], item[i], lo,
-                                 hashes[first_word[d] + lo:first_word[d] + hi].view(np.int64), np.unique(code[i:j])))
-                yield pd.DataFrame(rows, columns=["doc_id", "text_id", "item", "start", "passage", "seeds"])
+                runs, counts = shingles(hash_words(words), lengths, SEED_WORDS)
+                at, code = items.hits(runs)
+                doc = np.searchsorted(np.cumsum(counts), at, side="right")
+                count += np.bincount(np.unique(doc * len(count) + code) % max(1, len(count)), minlength=len(count))
+        held = np.flatnonzero(count)
+        yield pd.DataFrame({"run": held, "n": count[held]})
     return run
 
 
@@ -136,20 +143,42 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     return scores
 
 
-def _aligned(shared, seeds, threshold: float):
+def _copies(shared, threshold: float):
     def run(batches):
-        items, seed = shared.value, seeds.value
+        items = shared.value
         for batch in batches:
-            # A part of an item that many documents quote has no rare runs, but many runs in one passage.
-            rare = [len(found) >= EXCERPT_RUNS or any((i, s) in seed for s in found) for i, found in zip(batch["item"], batch["seeds"], strict=True)]
-            batch = batch[np.array(rare, bool)]
-            words = [items.words[items.starts[i]:items.starts[i] + items.lengths[i]] for i in batch["item"]]
-            score = align(words, list(batch["passage"]))
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "text_id": batch["text_id"],
-                                "item_id": items.ids[batch["item"]], "score": score, "first_word": batch["start"],
-                                "last_word": batch["start"] + batch["passage"].map(len).astype("int64") - 1})
-            whole = 2 * items.lengths[batch["item"]]
-            yield out[(score >= threshold) | (np.rint(score * whole) >= EXCERPT)]
+            texts = filled(batch["text"])
+            for a, b in slices(texts):
+                words, lengths = split_words(texts[a:b])
+                hashes = hash_words(words)
+                runs, counts = shingles(hashes, lengths, SEED_WORDS)
+                at, code, item, offset, seed = items.places(*items.hits(runs))
+                if not len(at):
+                    continue
+                first_run, first_word = np.cumsum(counts) - counts, np.cumsum(lengths) - lengths
+                doc = np.searchsorted(first_run + counts, at, side="right")
+                begin = at - first_run[doc] - offset  # where the item would start in the document
+                order = np.lexsort((begin, item, doc))
+                doc, item, begin, code, seed = (x[order] for x in (doc, item, begin, code, seed))
+                new = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(begin) > items.lengths[item[1:]])
+                cuts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(doc)]])
+                rows, passages = [], []
+                for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+                    # A part of an item that many documents quote has no seeds, but many runs in one passage.
+                    if not seed[i:j].any() and len(np.unique(code[i:j])) < EXCERPT_RUNS:
+                        continue
+                    d, size = doc[i], items.lengths[item[i]]
+                    lo = max(0, begin[i] - size // 4 - 4)
+                    hi = min(lengths[d], begin[j - 1] + size + size // 4 + 4)
+                    rows.append((a + d, item[i], lo, hi - 1))
+                    passages.append(hashes[first_word[d] + lo:first_word[d] + hi].view(np.int64))
+                if not rows:
+                    continue
+                row, found, lo, last = np.array(rows).T
+                score = align([items.words[items.starts[i]:items.starts[i] + items.lengths[i]] for i in found], passages)
+                copied = (score >= threshold) | (np.rint(score * 2 * items.lengths[found]) >= EXCERPT)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].array[row], "text_id": batch["text_id"].array[row],
+                                    "item_id": items.ids[found], "score": score, "first_word": lo, "last_word": last})[copied]
     return run
 
 
@@ -167,14 +196,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = SCORE
             continue
         held = Items(rows["item_id"], list(rows["text"]))
         shared = spark.sparkContext.broadcast(held)
-        hits = cut_lineage(texts.mapInPandas(_passages(shared), _HIT))
         # At most one row for each run of the block.
-        spread = hits.select(F.explode("seeds").alias("run")).groupBy("run").count().toPandas()
+        spread = (texts.select("text").mapInPandas(_documents_per_run(shared), "run long, n long")
+                  .groupBy("run").agg(F.sum("n").alias("n")).toPandas())
+        shared.unpersist()
         count = np.zeros(len(held.runs), np.int64)
-        count[spread["run"]] = spread["count"]
-        keep = rarest(held.item, count[held.code]) if len(held.item) else np.zeros(0, bool)
-        seeds = spark.sparkContext.broadcast(set(zip(held.item[keep].tolist(), held.code[keep].tolist(), strict=True)))
-        found = found.unionByName(hits.mapInPandas(_aligned(shared, seeds, threshold), _FOUND))
+        count[spread["run"]] = spread["n"]
+        held.choose_seeds(count)
+        found = found.unionByName(texts.mapInPandas(_copies(spark.sparkContext.broadcast(held), threshold), _FOUND))
     return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
