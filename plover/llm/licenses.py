@@ -5,15 +5,19 @@ the same pairs in the templates.  A match votes for its diagonal, the place in
 the document where the template would start.  A name needs every vote on one
 diagonal, which is an exact occurrence.  For a notice, diagonals that lie
 within a few words of each other are merged, so that it is found with words
-added, dropped or changed, and it counts if enough of its pairs have matched.
+added, dropped or changed.  If enough of its pairs have matched, the span they
+cover is aligned with the notice, which tells whether they stand in its order;
+the share of the best possible alignment is the score.
 
 Words are runs of digits, letters a to z and characters beyond ASCII, after A
 to Z are lower-cased.  Null texts count as empty and repeated rows are scanned alike.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plover.llm.decontaminate import align
 from plover.llm.near_dedup import text_id, whole_text
 from plover.llm.url_filter import _LOWER, _UPPER
 from plover.session import cut_lineage
@@ -36,7 +40,7 @@ NOTICES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
     "license as published by the free software foundation": "gpl",
 }
-SHARE = 0.7  # of a notice's word pairs
+SHARE = 0.7  # of a notice's word pairs, and of the score of an exact copy
 SHIFT = 3  # words between diagonals that are merged
 
 
@@ -59,11 +63,33 @@ def _templates(spark: SparkSession, names: dict[str, str], notices: dict[str, st
     return table.withColumn("pair", F.xxhash64("a", "b"))
 
 
+def _aligned(notices: dict[str, str]):
+    """Keep the spans that read like their notice, scored by alignment.
+
+    A span's words are known from its matched pairs; all others differ from the notice anyway.
+    """
+    codes = {word: i for i, word in enumerate(sorted({w for text in notices for w in text.split()}), 2)}
+    coded = {text: np.array([codes[w] for w in text.split()]) for text in notices}
+
+    def run(batches):
+        for batch in batches:
+            templates = [coded[t] for t in batch["template"]]
+            spans = []
+            for template, matched, places in zip(templates, batch["matched"], batch["places"], strict=True):
+                span = np.full(matched.max() - matched.min() + 2, -1)
+                at = matched - matched.min()
+                span[at], span[at + 1] = template[places], template[places + 1]
+                spans.append(span)
+            batch["score"] = align(templates, spans)
+            yield batch.loc[batch["score"] >= SHARE, ["text_id", "label", "exact", "start", "score"]]
+    return run
+
+
 def license_places(docs: DataFrame, names=None, notices=None) -> DataFrame:
     """``text_id, label, exact, first_word, score`` of every name and notice found; words count from 0."""
+    names, notices = NAMES if names is None else names, NOTICES if notices is None else notices
     # The templates come from this program's own lists, so they always fit a broadcast.
-    templates = F.broadcast(_templates(docs.sparkSession, NAMES if names is None else names,
-                                       NOTICES if notices is None else notices))
+    templates = F.broadcast(_templates(docs.sparkSession, names, notices))
     split = docs.select(text_id().alias("text_id"), words(whole_text()).alias("words"))
     pairs = split.select("text_id", _pairs("words").alias("pos", "two")).select("text_id", "pos", "two.*")
     votes = cut_lineage(pairs.withColumn("pair", F.xxhash64("word", "next")).join(templates, "pair")
@@ -77,9 +103,12 @@ def license_places(docs: DataFrame, names=None, notices=None) -> DataFrame:
     merged = (votes.where("not exact").withColumn("apart", apart)
               .withColumn("place_group", F.sum("apart").over(by_start))
               .groupBy("text_id", "template", "label", "pairs", "place_group")
-              .agg(F.min("start").alias("start"), (F.countDistinct("place") / F.first("pairs")).alias("score"))
-              .where(F.col("score") >= SHARE)
-              .select("text_id", "label", F.lit(False).alias("exact"), F.greatest("start", F.lit(0)).alias("start"), "score"))
+              .agg(F.mode("start", deterministic=True).alias("start"), F.countDistinct("place").alias("found"),
+                   F.collect_list(F.col("start") + F.col("place")).alias("matched"), F.collect_list("place").alias("places"))
+              .where(F.col("found") >= SHARE * F.col("pairs"))
+              .select("text_id", "template", "label", F.lit(False).alias("exact"), F.greatest("start", F.lit(0)).alias("start"),
+                      "matched", "places")
+              .mapInPandas(_aligned(notices), "text_id long, label string, exact boolean, start int, score double"))
     return exact.unionByName(merged).withColumnRenamed("start", "first_word")
 
 
