@@ -10,7 +10,8 @@ secret with the Viterbi algorithm.  Text outside such runs is always outside.
 
 The field is trained on at most ``SAMPLE`` texts, where the patterns mark the
 secrets.  Up to half of them are drawn from all texts with a match, however rare
-those are.  Without any match it adds nothing.  Null texts count as empty; spans count characters (code points), ends exclusive.
+those are.  It learns from at most ``RUNS`` of their runs, which bounds its memory
+however long the texts are; runs with a secret come first.  Without any match it adds nothing.  Null texts count as empty; spans count characters (code points), ends exclusive.
 """
 
 import math
@@ -24,11 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plover.llm.columns import free_name
 from plover.llm.near_dedup import text_id
 from plover.llm.words import filled
 from plover.session import cut_lineage
 
 SAMPLE = 4000
+RUNS = 40_000
 KINDS = ("assign", "access", "hex", "model")  # in reporting order; the first three are patterns
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -135,38 +138,40 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return (top + np.log(np.exp(x - top).sum(axis, keepdims=True))).squeeze(axis)
 
 
-def train(texts: list[str], steps: int = 80) -> Field | None:
+def train(texts: list[str], steps: int = 80, most: int = RUNS) -> Field | None:
     """Fit the field to the patterns' matches by gradient ascent on the likelihood; None without any match."""
-    runs = []
+    runs, seen, draw = [], 0, np.random.default_rng(4)
     for text in texts:
         known, kind = pattern_spans(text), _file_kind(text)
         # Very long runs are learned in pieces.
         for start, end in ((a, min(a + 400, end)) for start, end in _runs(text) for a in range(start, end, 400)):
+            seen += 1
+            secret = any(v < end and start < b for _, _, b, v in known)
+            place = len(runs) if len(runs) < most else int(draw.integers(most if secret else seen))
+            if place >= most:
+                continue
             spans, rows = _features(text, start, end, kind)
             tags, last = [], OUTSIDE
             for a, b in spans:
                 inside = any(v <= a and b <= e for _, _, e, v in known)
                 last = OUTSIDE if not inside else BEGIN if last == OUTSIDE else INSIDE
                 tags.append(last)
-            runs.append((rows, tags))
+            runs[place:place + 1] = [(np.array(rows, np.int16), np.array(tags, np.int8))]
     if not any(BEGIN in tags for _, tags in runs):
         return None
     move = np.zeros((3, 3))
     move[OUTSIDE, INSIDE] = _NEVER
     emit = np.zeros((_FEATURES, 3))
-    size = max(len(tags) for _, tags in runs)
-    rows = np.zeros((len(runs), size, len(runs[0][0][0])), np.int64)
-    tags = np.zeros((len(runs), size), np.int64)
-    there = np.zeros((len(runs), size), bool)
-    for i, (r, t) in enumerate(runs):
-        rows[i, :len(r)], tags[i, :len(t)], there[i, :len(t)] = r, t, True
-    gold = np.eye(3)[tags] * there[:, :, None]
     sums_emit, sums_move = np.full(emit.shape, 1e-6), np.full((3, 3), 1e-6)
     rng = np.random.default_rng(3)
     for step in range(steps):
         pick = rng.choice(len(runs), min(len(runs), 1000), replace=False)
-        length = int(there[pick].sum(1).max())
-        r, g, on = rows[pick, :length], gold[pick, :length], there[pick, :length]
+        length = max(len(runs[i][1]) for i in pick)
+        r = np.zeros((len(pick), length, runs[0][0].shape[1]), np.int64)
+        g, on = np.zeros((len(pick), length, 3)), np.zeros((len(pick), length), bool)
+        for row, i in enumerate(pick):
+            rows, tags = runs[i]
+            r[row, :len(tags)], g[row, :len(tags)], on[row, :len(tags)] = rows, np.eye(3)[tags], True
         score = emit[r].sum(2)
         ahead = np.zeros(score.shape)
         ahead[:, 0] = score[:, 0] + move[OUTSIDE]
@@ -222,14 +227,17 @@ def finder(field: Field | None):
 
 
 def with_secrets(docs: DataFrame, field: Field | None) -> DataFrame:
-    """All columns of ``docs`` plus ``secrets``: kind, start, end and where the secret value itself starts."""
+    """All columns of ``docs`` plus ``secrets``: kind, start, end and where the secret value itself starts.
+
+    Where ``docs`` has a column of that name, the new one is called ``secrets_``.
+    """
     scan = finder(field)
 
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:
         return pd.Series([scan(t) for t in filled(texts)], dtype=object)
 
-    return docs.withColumn("secrets", spans("text"))
+    return docs.withColumn(free_name("secrets", docs), spans("text"))
 
 
 def mask(text: str, spans) -> str:

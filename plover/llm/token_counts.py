@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plover.llm.columns import free_name
 from plover.llm.tokens import Table, Words, load, pieces
 from plover.llm.words import filled
 
@@ -77,10 +78,13 @@ def _counts(path: str) -> Table:
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """All columns of ``docs`` plus ``n_tokens``, the greedy token count of its whole ``text``."""
+    """All columns of ``docs`` plus ``n_tokens``, the greedy token count of its whole ``text``.
+
+    Where ``docs`` has a column of that name, the new one is called ``n_tokens_``.
+    """
     @F.pandas_udf("long")
     def n_tokens(texts: pd.Series) -> pd.Series:
         count = _counts(tokenizer).__getitem__
         return pd.Series([sum(map(count, pieces(t))) for t in filled(texts)], dtype="int64")
 
-    return docs.withColumn("n_tokens", n_tokens("text"))
+    return docs.withColumn(free_name("n_tokens", docs), n_tokens("text"))

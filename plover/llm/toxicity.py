@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plover.llm.columns import free_name
 from plover.llm.words import filled, hash_words, mix, slices, split_words
 
 SAMPLE = 4000
@@ -208,11 +209,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """All columns of ``docs`` plus ``toxicity``, the score of its whole ``text`` (0 to 1, toxic from 0.5)."""
+    """All columns of ``docs`` plus ``toxicity``, the score of its whole ``text`` (0 to 1, toxic from 0.5).
+
+    Where ``docs`` has a column of that name, the new one is called ``toxicity_``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:
         return pd.Series(shared.value.score(filled(texts)))
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(free_name("toxicity", docs), toxicity("text"))

@@ -16,6 +16,7 @@ Repeated rows are judged one by one.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plover.llm.columns import free_name
 from plover.llm.ordered import in_chunks
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -50,6 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     """``pages`` without its URL column, plus ``host, path, rule, verdict``.
 
     ``rules`` has ``host, path, verdict``.  URLs under no rule get a null ``rule`` and the default verdict.
+    Where ``pages`` has a column of such a name, the new one gets an underscore after it.
     """
     depth = rules.agg(F.max(F.size(F.split("host", r"\.", -1)))).first()[0] or 1
     host, path = host_and_path(F.col(url))
@@ -77,4 +79,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
                                    best["verdict"].alias("verdict")).alias("best"))
     # A rule's length counts its host and path, so the longest over all parent hosts wins.
     whole = judged.groupBy("row").agg(F.max("best").alias("best"), *[F.first(c, True).alias(c) for c in ("page", "host", "path")])
-    return whole.select("page.*", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    new = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("best.rule"),
+           "verdict": F.coalesce("best.verdict", F.lit(default))}
+    others = pages.drop(url)
+    return whole.select("page.*", *[column.alias(free_name(name, others)) for name, column in new.items()])
