@@ -102,6 +102,9 @@ def location_to_country(posts: DataFrame, accounts: DataFrame, places: DataFrame
     return located.join(mapped, "location", "left").groupBy("country_code").agg(F.sum("n").alias("n_posts"))
 
 
+LOCATION_SHARES = 64
+
+
 def country_vocabulary(posts: DataFrame, accounts: DataFrame, places: DataFrame, terms: DataFrame,
                        aliases: DataFrame) -> DataFrame:
     """How much more often each word occurs in the posts of an author country than in all posts.
@@ -109,10 +112,14 @@ def country_vocabulary(posts: DataFrame, accounts: DataFrame, places: DataFrame,
     ``n_posts`` counts the country's posts with the word.  ``lift`` is the word's share of the country's posts divided
     by its share of all posts; posts without a country count among all posts.
     """
-    located = author_locations(posts, accounts, {"words": F.array_distinct(words(full_text()))})
-    mapped = location_countries(located, location_names(places, terms, aliases))
+    located = author_locations(posts, accounts, {"post": "id", "words": F.array_distinct(words(full_text()))})
+    mapped = location_countries(located.select("location"), location_names(places, terms, aliases))
+    # Many posts share a location or have none, so each location's posts meet its country in many tasks.
+    shares = F.sequence(F.lit(0), F.lit(LOCATION_SHARES - 1))
+    located = located.withColumn("share", F.pmod(F.xxhash64("post"), F.lit(LOCATION_SHARES)).cast("int"))
+    mapped = mapped.withColumn("share", F.explode(shares))
     # Read twice, for the totals and for the words: only the country and the words travel on.
-    placed = cut_lineage(located.join(mapped, "location", "left").select("country_code", "words"))
+    placed = cut_lineage(located.join(mapped, ["location", "share"], "left").select("country_code", "words"))
     totals = placed.groupBy("country_code").agg(F.count("*").alias("total"))
     totals = totals.withColumn("all_posts", F.sum("total").over(Window.partitionBy()))  # one row per country
     used = placed.select("country_code", F.explode("words").alias("word")).groupBy("country_code", "word").agg(F.count("*").alias("n_posts"))

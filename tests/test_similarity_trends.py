@@ -1,5 +1,7 @@
 """Near-copy groups, trending windows and location mapping on made-up and real rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from plover.plans import similarity, trends
@@ -66,3 +68,15 @@ def test_locations_with_ambiguous_codes(spark):
     rows = spark.createDataFrame([(x,) for x in expected], "location string")
     got = trends.location_countries(rows, trends.location_names(places, terms, aliases)).collect()
     assert {r.location: r.country_code for r in got} == {k: v for k, v in expected.items() if v}
+
+
+def test_posts_of_a_common_location_are_spread_over_tasks(spark, sf001, monkeypatch):
+    plans, cut_lineage = [], trends.cut_lineage
+    monkeypatch.setattr(trends, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().toString()) or cut_lineage(df))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        trends.country_vocabulary_from(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"hashpartitioning\(location#\d+, share#\d+", plans[0])
