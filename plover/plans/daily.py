@@ -5,7 +5,7 @@ known posts, the figures of the days they touch are worked out again, and what c
 is added to a log.  A day's newest log entry is its figure in the report.
 """
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +85,16 @@ class DailyReport:
 
 def daily_report_revisions(posts: DataFrame, path: str) -> DataFrame:
     """Run the report for every arrival date of ``posts`` in order; returns the log of revisions."""
-    report = DailyReport(posts.sparkSession, path)
-    arrived = day_of_epoch_ms(F.unix_millis("received_at")).alias("run_date")
-    for (run_date,) in sorted(posts.select(arrived).distinct().collect()):
-        start = datetime.combine(run_date, time(), timezone.utc)
-        report.run(posts.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + timedelta(days=1)))), run_date)
+    spark, arrivals = posts.sparkSession, new_folder(posts.sparkSession, "daily-arrivals")
+    report = DailyReport(spark, path)
+    # Dealt by arrival date once, so that a run reads its own date and only what the report needs.
+    needed = posts.select(
+        day_of_epoch_ms(F.unix_millis("received_at")).alias("run_date"), "id", "received_at", "timestamp_ms", "retweet_count",
+        "favorite_count", F.struct("user.id").alias("user"), F.struct(F.struct("delete.status.id").alias("status")).alias("delete"))
+    needed.write.partitionBy("run_date").parquet(arrivals)
+    dealt = spark.read.schema(needed.schema).parquet(arrivals)
+    for (run_date,) in sorted(dealt.select("run_date").distinct().collect()):
+        report.run(dealt.where(F.col("run_date") == F.lit(run_date)), run_date)
     return report.revisions()
 
 

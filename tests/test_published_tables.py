@@ -1,5 +1,6 @@
 """Revised daily figures, shareable posts, flat tables, country words and the typed country numbers."""
 
+import re
 from datetime import date, datetime, timezone
 
 import pytest
@@ -125,3 +126,10 @@ def test_typed_numbers_beside_counted_ones(spark, odd):
     assert spark.sql("SELECT sum(CAST(number AS INT)) FROM country_numbers").first()[0] == 186
     assert rows_of_spark(results.country_numbers_check(posts.where("false"))) == rows_of_spark(
         spark.createDataFrame([(c, n, 0, -int(n)) for c, n in results.TYPED_COUNTRY_NUMBERS]))
+
+
+def test_a_daily_run_reads_only_its_own_date(spark, sf001, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(daily.DailyReport, "run", lambda self, records, run_date: read.append((records._jdf.queryExecution().toString(), run_date)))
+    daily.daily_report_revisions(spark.read.parquet(f"{sf001}/stream_posts.parquet"), str(tmp_path / "report"))
+    assert read and all(re.search(rf"PartitionFilters: \[.*run_date#\d+ = {run_date}", plan) for plan, run_date in read)
