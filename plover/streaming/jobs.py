@@ -26,13 +26,18 @@ def _trigger(writer, once: bool, interval: str):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
 
-def landed_posts(records: DataFrame) -> DataFrame:
-    """Typed post rows of a batch of records (notices excluded)."""
-    return records.where(F.col("id").isNotNull()).select(
+def _typed(records: DataFrame, *others: str) -> DataFrame:
+    """The columns of landed posts, and ``others``."""
+    return records.select(
         "id", "received_at", event_time().alias("event_time"), F.col("user.id").alias("user_id"),
         "lang", full_text().alias("full_text"),
         F.coalesce(F.col("entities.hashtags.text"), F.array().cast("array<string>")).alias("hashtags"),
-        "retweet_count", "favorite_count")
+        "retweet_count", "favorite_count", *others)
+
+
+def landed_posts(records: DataFrame) -> DataFrame:
+    """Typed post rows of a batch of records (notices excluded)."""
+    return _typed(records.where(F.col("id").isNotNull()))
 
 
 def notices(records: DataFrame) -> DataFrame:
@@ -50,13 +55,14 @@ def start_ingest(records: DataFrame, out_dir: str, checkpoint_dir: str,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        landed_posts(batch).write.mode("overwrite").parquet(
+        batch.where(F.col("id").isNotNull()).select(*LANDED_POSTS).write.mode("overwrite").parquet(
             os.path.join(out_dir, "posts", f"batch={batch_id}"))
         notices(batch).write.mode("overwrite").parquet(
             os.path.join(out_dir, "notices", f"batch={batch_id}"))
         batch.unpersist()
 
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    # Selected in the stream, so that a batch reads and keeps no other columns.
+    writer = _typed(records, "delete", "limit").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, once, interval).start()
 
 
@@ -74,7 +80,10 @@ def start_post_state(records: DataFrame, table: PostStateTable, checkpoint_dir:
         table.merge(batch)
         batch.unpersist()
 
-    writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    # Selected in the stream, so that a batch reads and keeps no other columns.
+    needed = records.select("id", "received_at", "timestamp_ms", "retweet_count", "favorite_count",
+                            F.struct("user.id").alias("user"), F.struct(F.struct("delete.status.id").alias("status")).alias("delete"))
+    writer = needed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, once, interval).start()
 
 
