@@ -5,12 +5,19 @@ which posts hold a piece.  A post that holds a keyword holds all its pieces, so
 posts with all of them are read and compared.  Texts end in three padding characters:
 each character then begins a piece, and keywords of one or two characters are found as
 the beginning of one.
+
+The index grows by segments: some thousand posts each, with the list of posts that hold a
+piece in one row.  All pieces of a text stand in the same segment, so posts are indexed
+where they lie, and a search compares the lists of one segment at a time.
 """
 
 import functools
 import operator
+import uuid
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +30,8 @@ from plover.session import new_folder
 from plover.sources import tables
 
 PIECE = 3
+_SEGMENT = 1 << 20  # characters of a segment's texts, about
+_PIECES = "segment string, piece string, ids array<bigint>"
 _TEXTS = "id bigint, received_at timestamp, retweet_count bigint, favorite_count bigint, text string"
 
 
@@ -30,6 +39,42 @@ def _newest(rows: DataFrame) -> DataFrame:
     return latest_delivery(rows, {c.split()[0]: c.split()[0] for c in _TEXTS.split(", ")[1:]})
 
 
+def _segment(ids: list[int], texts: list[str]) -> pa.RecordBatch:
+    """One row per piece of the texts, with the ids of the posts that hold it."""
+    points = np.frombuffer("".join(t + "\0" * PIECE for t in texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + PIECE
+    post = np.repeat(np.arange(len(texts)), lengths)
+    # A piece as one number, 21 bits a character.
+    pieces = points[:-2] << np.uint64(42) | points[1:-1] << np.uint64(21) | points[2:]
+    inside = post[:-2] == post[2:]
+    pieces, post = pieces[inside], post[:-2][inside]
+    order = np.argsort(pieces, kind="stable")
+    pieces, post = pieces[order], post[order]
+    first = np.concatenate([[True], (pieces[1:] != pieces[:-1]) | (post[1:] != post[:-1])])
+    pieces, post = pieces[first], post[first]
+    starts = np.flatnonzero(np.concatenate([[True], pieces[1:] != pieces[:-1]]))
+    shifts = np.array([42, 21, 0], np.uint64)
+    letters = (pieces[starts, None] >> shifts & np.uint64((1 << 21) - 1)).astype("<u4").tobytes().decode("utf-32-le")
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(pieces)), pa.int32()), pa.array(np.array(ids, np.int64)[post]))
+    names = pa.array([letters[i:i + PIECE] for i in range(0, len(letters), PIECE)], pa.string())
+    return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex] * len(names)), names, lists], ["segment", "piece", "ids"])
+
+
+def _segments(batches):
+    """The index rows of a task's posts, one segment after another."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for post, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            ids.append(post)
+            texts.append(text)
+            size += len(text) + PIECE
+            if size >= _SEGMENT:
+                yield _segment(ids, texts)
+                ids, texts, size = [], [], 0
+    if ids:
+        yield _segment(ids, texts)
+
+
 class PostSearchIndex:
     """The index and the lower-cased current text of every post, saved under ``path``."""
 
@@ -42,11 +87,9 @@ class PostSearchIndex:
         sorted out when it is compared.  Adding the same posts again changes no answer."""
         texts = _newest(posts.select("id", "received_at", "retweet_count", "favorite_count", F.lower(full_text()).alias("text"))).persist()
         try:
-            padded = F.concat("text", F.lit("\0" * PIECE))
-            pieces = F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{PIECE}}}))"), 1))
             # Sorted files let a search skip all but the few stretches with its pieces.
-            (texts.where("text is not null").select(F.explode(pieces).alias("piece"), "id")
-             .repartitionByRange("piece", "id").sortWithinPartitions("piece", "id").write.mode("append").parquet(self._pieces))
+            (texts.where("text is not null").select("id", "text").mapInArrow(_segments, _PIECES)
+             .sortWithinPartitions("piece").write.mode("append").parquet(self._pieces))
             self._texts.update(texts, lambda old, new: _newest(old.unionByName(new)))
         finally:
             texts.unpersist()
@@ -56,7 +99,7 @@ class PostSearchIndex:
         wanted = {k: {k[i:i + PIECE] for i in range(len(k) - PIECE + 1)} or {k} for k in {k.lower() for k in keywords}}
         pieces = self.spark.createDataFrame([(k, p, len(of)) for k, of in wanted.items() for p in of], "keyword string, part string, n int")
         try:
-            index = self.spark.read.schema("piece string, id bigint").parquet(self._pieces)
+            index = self.spark.read.schema(_PIECES).parquet(self._pieces)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -67,8 +110,11 @@ class PostSearchIndex:
         asked = F.lit(sorted({p for of in wanted.values() for p in of})).cast("array<string>")
         begun = F.array_intersect(F.transform(F.sequence(F.lit(0), F.lit(PIECE)), lambda n: F.left("piece", n)), asked)
         # The caller's keywords are a list in memory, so their pieces can go to every task.
-        return (found.select("id", F.explode(begun).alias("part")).join(F.broadcast(pieces), "part").groupBy("keyword", "n", "id")
-                .agg(F.countDistinct("part").alias("held")).where("held = n").select("keyword", "id"))
+        lists = (found.select("segment", "ids", F.explode(begun).alias("part")).join(F.broadcast(pieces), "part")
+                 .groupBy("segment", "keyword", "n", "part").agg(F.flatten(F.collect_list("ids")).alias("ids"))
+                 .groupBy("segment", "keyword", "n").agg(F.collect_list("ids").alias("lists")).where(F.size("lists") == F.col("n")))
+        held = F.reduce(F.slice("lists", 2, F.size("lists")), F.array_distinct(F.col("lists")[0]), F.array_intersect)
+        return lists.select("keyword", F.explode(held).alias("id")).distinct()
 
     def search(self, keywords: Iterable[str]) -> DataFrame:
         """``keyword, id`` of the posts whose current text holds a keyword anywhere; case is ignored, accents are not."""

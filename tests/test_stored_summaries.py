@@ -64,3 +64,13 @@ def test_new_and_changed_texts_without_a_rebuild(spark, tmp_path):
     assert {tuple(r) for r in index.search(words).collect()} == want
     assert {r.id for r in index.candidates(["italy"]).collect()} == {1, 7}  # post 1 is read, and turned down
     assert index.search([""]).count() == len(now)
+
+
+def test_index_holds_a_piece_once_for_many_posts(spark, tmp_path):
+    texts = [(i, f"made up for the test {i % 10}") for i in range(3000)]
+    posts = spark.createDataFrame([{"id": i, "received_at": START, "text": t} for i, t in texts], STREAM_SCHEMA)
+    index = search.PostSearchIndex(spark, str(tmp_path))
+    index.add(posts)
+    rows = spark.read.parquet(str(tmp_path / "pieces"))
+    assert rows.count() <= 8 * len({(t + "\0" * 3)[i:i + 3] for _, t in texts for i in range(len(t) + 1)})
+    assert {r.id for r in index.search(["test 7"]).collect()} == {i for i, t in texts if "test 7" in t}
