@@ -10,13 +10,24 @@ from plover.functions.records import event_time, full_text
 from plover.operators.state import PostStateTable
 from plover.operators.store import VersionedTable
 from plover.schema import STREAM_SCHEMA
+from plover.session import session_with
 
 LANDED_POSTS = ("id", "received_at", "event_time", "user_id", "lang", "full_text", "hashtags",
                 "retweet_count", "favorite_count")
 
+STATE_PARTITIONS = 32
 
-def read_records(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of records from the Parquet files landing in ``source_dir``, oldest file first."""
+
+def read_records(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
+                 state_partitions: int | None = None) -> DataFrame:
+    """Stream of records from the Parquet files landing in ``source_dir``, oldest file first.
+
+    For running counts, give ``state_partitions``, such as ``STATE_PARTITIONS``: the state has a row per counted key,
+    however many records there are, and every task reports on each part of it to the driver.  Without it, the state has
+    as many parts as the session has shuffle partitions, and those reports grow with their square.
+    """
+    if state_partitions:
+        spark = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
     return (spark.readStream.schema(STREAM_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))

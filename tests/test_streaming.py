@@ -83,6 +83,18 @@ def test_windowed_counts_restart(spark, tmp_path):
     assert got == [("covid", 3), ("news", 3)]
 
 
+def test_counts_keep_few_state_partitions(spark, tmp_path):
+    source = str(tmp_path / "source")
+    _records(spark).coalesce(1).write.parquet(source)
+    table = jobs.hashtag_ranking_table(spark, str(tmp_path / "tags"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    records = jobs.read_records(spark, source, state_partitions=2)
+    jobs.start_hashtag_ranking(records, table, str(tmp_path / "ck"), once=True).awaitTermination()
+    assert len([d for d in os.listdir(tmp_path / "ck" / "state" / "0") if d.isdecimal()]) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "2"
+    assert sorted(tuple(r) for r in table.read().collect()) == [("Covid", 2), ("covid", 1), ("news", 3)]
+
+
 def test_landed_posts_match_sql(spark, sf01, odd):
     from tests.conftest import assert_same_rows, duck
 
